@@ -100,17 +100,20 @@ def rolling_stats(prices: DataFrame, windows: tuple[int, ...] = ROLLING_WINDOWS,
     per (ticker, trade_date, n).
     """
     base = Window.partitionBy("ticker").orderBy("trade_date")
-    per_n = []
+    cols = []
     for n in windows:
         w = base.rowsBetween(-(n - 1), 0)
-        per_n.append(F.struct(
-            F.lit(n).alias("n"),
-            F.avg("close_price").over(w).cast("double").alias("avg_price"),
-            F.avg("volume").over(w).cast("double").alias("avg_volume"),
-            F.percentile(F.col("volume"), F.lit(0.5)).over(w).cast("double").alias("median_volume"),
-            F.count("close_price").over(w).alias("n_prices"),
-        ))
-    s = prices.select("ticker", "trade_date", F.explode(F.array(*per_n)).alias("_s")).select(
+        cols += [
+            F.avg("close_price").over(w).cast("double").alias(f"_p{n}"),
+            F.avg("volume").over(w).cast("double").alias(f"_v{n}"),
+            F.percentile(F.col("volume"), F.lit(0.5)).over(w).cast("double").alias(f"_m{n}"),
+            F.count("close_price").over(w).alias(f"_c{n}"),
+        ]
+    wide = prices.select("ticker", "trade_date", *cols)
+    per_n = [F.struct(F.lit(n).alias("n"), F.col(f"_p{n}").alias("avg_price"), F.col(f"_v{n}").alias("avg_volume"),
+                      F.col(f"_m{n}").alias("median_volume"), F.col(f"_c{n}").alias("n_prices"))
+             for n in windows]
+    s = wide.select("ticker", "trade_date", F.explode(F.array(*per_n)).alias("_s")).select(
         "ticker", "trade_date", "_s.*")
     ok = F.coalesce(F.col("median_volume") >= min_volume, F.lit(False))
     return s.select("ticker", "trade_date", "n", "avg_price", "avg_volume", "median_volume",
