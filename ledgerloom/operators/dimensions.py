@@ -133,8 +133,11 @@ PROFILE_DATE_FORMATS = ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "M/d/yyyy")
 
 def extract_profiles(app_data: DataFrame, date_formats: tuple[str, ...] = PROFILE_DATE_FORMATS) -> DataFrame:
     """Name, picture and first linked wallet from per-app profile JSON encoded inside a JSON string."""
-    inner = F.from_json(F.col("data"), T.StringType(), JSON_OPTIONS)
-    prof = F.from_json(F.coalesce(inner, F.col("data")), PROFILE, JSON_OPTIONS)
+    # Parsing "[" + data + "]" as an array of strings yields the object text both when `data` is a
+    # JSON string holding the object and when it is the object itself.
+    inner = F.get(F.from_json(F.concat(F.lit("["), F.col("data"), F.lit("]")),
+                              T.ArrayType(T.StringType()), JSON_OPTIONS), 0)
+    prof = F.from_json(inner, PROFILE, JSON_OPTIONS)
     w = F.get(prof["wallets"], 0)
     when = F.trim(w["connected"])
     date = F.coalesce(*[F.try_to_date(when, f) for f in date_formats])

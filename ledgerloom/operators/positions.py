@@ -147,18 +147,26 @@ def close_lots(lots: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def average_cost_basis(lots: DataFrame, trade_date) -> DataFrame:
-    """For tickers bought on `trade_date`, give every open lot the pooled basis and the greatest label."""
-    w = Window.partitionBy("portfolio_id", "ticker")
-    is_open = F.col("debit_trade_id").isNull()
-    bought = F.max(F.when(F.col("credit_trade_date") == F.lit(trade_date), F.lit(1))).over(w)
-    pooled = F.try_divide(F.sum(F.when(is_open, F.col("trade_amount"))).over(w),
-                          F.sum(F.when(is_open, F.col("trade_units"))).over(w))
-    label = F.max(F.when(is_open, F.col("process_used"))).over(w)
-    hit = is_open & (bought == 1)
-    return lots.select(
-        *[c for c in lots.columns if c not in ("cost_basis", "process_label")],
-        F.when(hit, pooled).alias("cost_basis"), F.when(hit, label).alias("process_label"))
+def average_cost_basis(lots: DataFrame) -> DataFrame:
+    """Pooled cost basis of the open lots of every ticker on each day it was bought.
+
+    For each (portfolio, ticker, day) with a buy, every lot of that ticker
+    open on that day (bought on or before it, not sold by then) gets
+    cost_basis = sum of trade amounts / sum of units over those lots, and the
+    greatest process label among them.  The trade price of each lot is kept.
+    One row per buy day and open lot.
+    """
+    buys = lots.select("portfolio_id", "ticker", F.col("credit_trade_date").alias("basis_date")).distinct()
+    held = (lots.join(buys, ["portfolio_id", "ticker"])
+            .filter((F.col("credit_trade_date") <= F.col("basis_date"))
+                    & (F.col("debit_trade_date").isNull() | (F.col("debit_trade_date") > F.col("basis_date")))))
+    w = Window.partitionBy("portfolio_id", "ticker", "basis_date")
+    return held.select(
+        "portfolio_id", "basis_date", "ticker", "credit_trade_id", "credit_trade_date", "credit_close_price",
+        "trade_units", "trade_amount",
+        F.try_divide(F.sum("trade_amount").over(w), F.sum("trade_units").over(w)).alias("cost_basis"),
+        F.max("process_used").over(w).alias("process_label"),
+    )
 
 
 def cash_ledger(contributions: DataFrame, buys: DataFrame, sells: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import gameplay
-from ledgerloom.plans.common import current_plays, rate_grid
+from ledgerloom.operators import gameplay, leaderboard
+from ledgerloom.plans.common import AS_OF, current_plays, rate_grid
+from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import Tables
 
 
@@ -54,3 +57,9 @@ def currency_first_seen(spark: SparkSession, root: str) -> DataFrame:
 def unknown_apps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return gameplay.unknown_apps(t.game_plays, t.tenant_apps, t.game_rooms)
+
+
+def leaderboard_export(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Finished plays of the last `days` days before the as-of time, for users seen in telemetry."""
+    w = Warehouse(spark, root)
+    return leaderboard.leaderboard_export(w.facts, w.t.game_rooms, w.flat_events, w.t.player_idents, AS_OF - dt.timedelta(days=days))
