@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import fx, ledger
 from ledgerloom.plans.common import AS_OF, rate_grid
+from ledgerloom.sources.sinks import new_job_folder
 from ledgerloom.sources.tables import Tables
+from ledgerloom.streaming.balances import BalanceStream
 
 
 def ingest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -37,12 +39,18 @@ def impute_overdrafts(spark: SparkSession, root: str) -> DataFrame:
     return ledger.impute_overdrafts(ledger.running_balance(Tables(spark, root).money_ledger))
 
 
-def stream_account_balances(spark: SparkSession, root: str) -> DataFrame:
+def account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Batch definition of the streamed balance table: newest raw and repaired balance per account."""
     rb = ledger.running_balance(Tables(spark, root).money_ledger)
     return ledger.latest_account_balances(rb, ledger.impute_overdrafts(rb))
 
 
+def stream_account_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Read the ledger of `root` as a checkpointed stream into a fresh balance table and return it."""
+    folder = new_job_folder(spark, "account-balances")
+    return BalanceStream(spark, f"{folder}/state").run(root, f"{folder}/checkpoint", file_glob="money_ledger.parquet")
+
+
 def consume_credits_fifo(spark: SparkSession, root: str) -> DataFrame:
     return ledger.consume_credits_fifo(Tables(spark, root).money_ledger)
 
