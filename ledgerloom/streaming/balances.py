@@ -48,7 +48,11 @@ class BalanceStream:
         self.balances = VersionedTable(spark, f"{self.state_dir}/balances")
 
     def apply_batch(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        fresh = batch.select(*ROW_COLUMNS).dropDuplicates(["id"])
+        # Land the micro-batch as files first (a replayed batch overwrites the same folder), then work
+        # from the job's own session: the micro-batch session runs without adaptive execution.
+        staged = f"{self.state_dir}/incoming/batch-{batch_id if batch_id is not None else 'manual'}"
+        batch.select(*ROW_COLUMNS).write.mode("overwrite").parquet(staged)
+        fresh = self.spark.read.parquet(staged).dropDuplicates(["id"])
         stored = self.rows.read()
         rows = fresh if stored is None else stored.unionByName(fresh.join(stored.select("id"), "id", "left_anti"))
         rows = self.rows.write(rows)
