@@ -37,11 +37,11 @@ def correct_rates(quotes: DataFrame, inversions: DataFrame, dropped_ids: DataFra
     when rate_close < 1 (high and low are not swapped).  `dropped_ids` (id):
     quotes removed.  `shifted_ids` (id): removed quotes that come back
     `shift_days` days earlier.  Correction tables are tiny lists of known
-    incidents, so they are broadcast.
+    incidents; adaptive execution broadcasts them once it has measured them.
     """
     q = quotes.withColumn("_day", F.to_date("ts_start"))
-    inv = F.broadcast(inversions.select("target", F.col("day").cast("date").alias("_day")).distinct()
-                      .withColumn("_invert", F.lit(True)))
+    inv = (inversions.select("target", F.col("day").cast("date").alias("_day")).distinct()
+           .withColumn("_invert", F.lit(True)))
     q = q.join(inv, ["target", "_day"], "left")
     flip = F.coalesce(F.col("_invert"), F.lit(False)) & (F.col("rate_close") < 1)
     q = q.select(*[
@@ -49,10 +49,10 @@ def correct_rates(quotes: DataFrame, inversions: DataFrame, dropped_ids: DataFra
         if c in RATE_COLUMNS else F.col(c)
         for c in quotes.columns
     ])
-    kept = q.join(F.broadcast(dropped_ids.select("id").distinct()), "id", "left_anti")
+    kept = q.join(dropped_ids.select("id").distinct(), "id", "left_anti")
     if shifted_ids is None:
         return kept.select(*quotes.columns)
-    moved = (q.join(F.broadcast(shifted_ids.select("id").distinct()), "id", "left_semi")
+    moved = (q.join(shifted_ids.select("id").distinct(), "id", "left_semi")
              .withColumn("ts_start", ts_ntz(F.timestamp_add("DAY", F.lit(shift_days), "ts_start")))
              .withColumn("ts_end", ts_ntz(F.timestamp_add("DAY", F.lit(shift_days), "ts_end"))))
     return kept.select(*quotes.columns).unionByName(moved.select(*quotes.columns))
@@ -77,12 +77,14 @@ def fill_rate_gaps(rates: DataFrame, as_of: dt.datetime,
                        ["base", "target", "ts_start"], "left")
     w = (Window.partitionBy("base", "target").orderBy("ts_start")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    global_first = firsts.agg(F.min("_first").alias("_global_first"))
+    # The earliest first slot over all pairs: a one-row aggregate joined on a constant key.
+    global_first = firsts.agg(F.min("_first").alias("_global_first")).withColumn("_one", F.lit(1))
     filled = joined.select(
         "base", "target", "ts_start",
         *[F.last(c, ignorenulls=True).over(w).alias(c) for c in RATE_COLUMNS],
         F.col("_real").isNull().alias("is_filled"),
-    ).crossJoin(F.broadcast(global_first))
+        F.lit(1).alias("_one"),
+    ).join(global_first, "_one")
     return filled.select(
         "base", "target", "ts_start", *RATE_COLUMNS, "is_filled",
         ((F.unix_timestamp(F.col("ts_start").cast("timestamp"))

@@ -1,11 +1,10 @@
-"""Shared pieces of the runnable jobs: the as-of time, the rate grid, size-checked broadcasts."""
+"""Shared pieces of the runnable jobs: the as-of time, the rate grid and current plays."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.operators import current, fx
 from ledgerloom.sources.tables import Tables
@@ -13,24 +12,15 @@ from ledgerloom.sources.tables import Tables
 # The as-of time of the gaming data: every "now" of the jobs is this instant.
 AS_OF = dt.datetime(2024, 1, 31, 12, 0, 0)
 
-# Largest lookup table broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` only after checking that it holds at most `max_rows` rows.
+def rate_grid(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The filled USD rate grid (currency pairs x 10-minute slots, bounded by time, not by the facts).
 
-    Used for lookup tables whose size is bounded by parameters (currency pairs
-    x time slots, apps, instruments) rather than by the fact tables.  A larger
-    table is returned unchanged, so the join falls back to a shuffle join.
+    Joins to it are planned as shuffle joins on (target, slot); adaptive
+    execution measures the grid once it is computed and switches to a
+    broadcast join only when the measured size is under the broadcast
+    threshold, so the broadcast is always size-checked.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def rate_grid(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The filled USD rate grid, broadcast when its checked size allows."""
-    return broadcast_if_small(fx.usd_rate_grid(t.fx_quotes, as_of))
+    return fx.usd_rate_grid(t.fx_quotes, as_of)
 
 
 def current_plays(t: Tables) -> DataFrame:

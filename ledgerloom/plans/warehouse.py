@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import (
     attribution, current, events, gameplay, ledger, marts, payments, quality, risk,
 )
-from ledgerloom.plans.common import AS_OF, broadcast_if_small
+from ledgerloom.plans.common import AS_OF
 from ledgerloom.operators import fx
 from ledgerloom.sources.sinks import new_job_folder
 from ledgerloom.sources.tables import Tables
@@ -54,7 +54,9 @@ class Warehouse:
     # -- exchange rates -------------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
-        return broadcast_if_small(self._keep(fx.usd_rate_grid(self.t.fx_quotes, self.as_of)))
+        # Written once and read back: the file scan carries its size, so the planner broadcasts the grid
+        # only when it is under the broadcast threshold and uses a shuffle join otherwise.
+        return self._keep(fx.usd_rate_grid(self.t.fx_quotes, self.as_of))
 
     # -- plays ----------------------------------------------------------
     @cached_property
