@@ -59,7 +59,7 @@ def correct_rates(quotes: DataFrame, inversions: DataFrame, dropped_ids: DataFra
 
 
 def fill_rate_gaps(rates: DataFrame, as_of: dt.datetime,
-                   horizon_minutes: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+                   horizon_minutes: int = DEFAULT_HORIZON_MINUTES, with_index: bool = True) -> DataFrame:
     """Dense 10-minute grid per pair from its first bucketed slot to as_of + horizon, forward-filled.
 
     `rates` is the output of `bucket_rates`.  Each rate column is filled on its
@@ -77,25 +77,26 @@ def fill_rate_gaps(rates: DataFrame, as_of: dt.datetime,
                        ["base", "target", "ts_start"], "left")
     w = (Window.partitionBy("base", "target").orderBy("ts_start")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # The earliest first slot over all pairs: a one-row aggregate joined on a constant key.
-    global_first = firsts.agg(F.min("_first").alias("_global_first")).withColumn("_one", F.lit(1))
     filled = joined.select(
         "base", "target", "ts_start",
         *[F.last(c, ignorenulls=True).over(w).alias(c) for c in RATE_COLUMNS],
         F.col("_real").isNull().alias("is_filled"),
-        F.lit(1).alias("_one"),
-    ).join(global_first, "_one")
+    )
+    if not with_index:
+        return filled
+    # The earliest first slot over all pairs: one scalar from a one-row aggregate.
+    global_first = firsts.agg(F.min("_first")).first()[0]
     return filled.select(
         "base", "target", "ts_start", *RATE_COLUMNS, "is_filled",
         ((F.unix_timestamp(F.col("ts_start").cast("timestamp"))
-          - F.unix_timestamp(F.col("_global_first").cast("timestamp"))) / SLOT_SECONDS + 1)
+          - F.unix_timestamp(F.lit(global_first).cast("timestamp_ntz").cast("timestamp"))) / SLOT_SECONDS + 1)
         .cast("long").alias("time_slice_index"),
     )
 
 
 def usd_rate_grid(quotes: DataFrame, as_of: dt.datetime) -> DataFrame:
     """(target, ts_start, rate_close) of the filled USD grid, the lookup used for valuation."""
-    grid = fill_rate_gaps(bucket_rates(quotes), as_of)
+    grid = fill_rate_gaps(bucket_rates(quotes), as_of, with_index=False)
     return grid.filter(F.col("base") == "USD").select("target", "ts_start", "rate_close")
 
 
