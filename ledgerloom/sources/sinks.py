@@ -8,6 +8,7 @@ that stops half-way leaves the previous state readable and can be re-run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,10 @@ from ledgerloom.functions.columns import row_hash
 def state_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (required for jobs that persist state)."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep state on its own disk; a cluster must name a shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-state-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that persist tables need a shared folder")
     if root.startswith("file:"):
