@@ -1,6 +1,6 @@
 """Words of many texts as 64-bit codes, computed over whole Arrow buffers.
 
-Words are the runs of bytes other than ASCII white space.  A word's code is a
+Words are the runs of bytes other than ASCII white space, or than other separators.  A word's code is a
 polynomial hash of its bytes with A-Z lower-cased on request, so equal words
 have equal codes in every process.
 """
@@ -16,6 +16,9 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII characters other than letters and digits: splitting at them leaves words free of punctuation.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
@@ -96,10 +99,10 @@ def run_codes(codes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def words_of(data: np.ndarray, edges: np.ndarray, lower: bool = False) -> Words:
+def words_of(data: np.ndarray, edges: np.ndarray, lower: bool = False, separators: np.ndarray = SPACE) -> Words:
     """The words of the texts that lie side by side in `data`."""
     data = LOWER[data] if lower else data
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[edges] = True
     before = np.concatenate(([False], inside))
@@ -108,7 +111,7 @@ def words_of(data: np.ndarray, edges: np.ndarray, lower: bool = False) -> Words:
     return Words(_codes(data, starts, ends), np.searchsorted(starts, edges), starts, ends, data, edges)
 
 
-def pieces(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def pieces(texts: pa.Array, lower: bool = False, separators: np.ndarray = SPACE) -> Iterator[tuple[int, Words]]:
     """The words of a column of texts, some megabytes at a time, with the row at which each piece begins.
 
     A missing text has no words.
@@ -123,5 +126,5 @@ def pieces(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
     at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(edges, edges[at] + PIECE_BYTES, "right")) - 1)
-        yield at, words_of(data[edges[at]: edges[upto]], edges[at: upto + 1] - edges[at], lower)
+        yield at, words_of(data[edges[at]: edges[upto]], edges[at: upto + 1] - edges[at], lower, separators)
         at = upto
