@@ -19,9 +19,8 @@ def _star(edges: DataFrame, folder: str) -> DataFrame:
     large = edges.sparkSession.read.parquet(f"{folder}-large")
     # Each node b hangs its smaller neighbours, and itself, onto the smallest of them.
     least = large.groupBy("b").agg(F.min("a").alias("least"))
-    small = large.join(least, "b").select(
-        F.explode(F.array(F.struct("least", F.col("a").alias("b")), F.struct("least", F.col("b").alias("b")))).alias("e"))
-    small = small.select(F.col("e.least").alias("a"), F.col("e.b").alias("b")).filter("a != b").distinct()
+    small = (large.join(least, "b").select(F.col("least"), F.explode(F.array("a", "b")).alias("b"))
+             .select(F.col("least").alias("a"), "b").filter("a != b").distinct())
     small.write.parquet(f"{folder}-small")
     return edges.sparkSession.read.parquet(f"{folder}-small")
 

@@ -159,9 +159,10 @@ def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: floa
                         rows.append((at + t, seeds.ids[i], share, best[1], best[2]))
             row, *columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(columns[0], pa.int64()) if id_type == "bigint"
-                 else pa.array(columns[0]), pa.array(columns[1], pa.float64()), pa.array(columns[2], pa.int64()),
-                 pa.array(columns[3], pa.int64())], names=[key, "item_id", "score", "first_word", "end_word"])
+                [batch.column(0).take(pa.array(row, pa.int64())),
+                 pa.array(columns[0], pa.int64() if id_type == "bigint" else None),
+                 *[pa.array(c, t) for c, t in zip(columns[1:], (pa.float64(), pa.int64(), pa.int64()), strict=True)]],
+                names=[key, "item_id", "score", "first_word", "end_word"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.llm.wordcodes import mix, pieces
 
@@ -93,8 +94,8 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             counts = [pa.array(c, pa.int64()) for c in _count(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *counts], names=[key, *COUNTS])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
+    schema = T.StructType([docs.schema[key], *[T.StructField(c, T.LongType()) for c in COUNTS]])
+    return docs.select(key, text).mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -206,3 +207,9 @@ def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
     return (statistics.withColumn("base_failed", base_failed())
             .withColumn("rejected_by", F.when(F.col("n_words") > 0, verdict(rules)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
+    """The rows, with all their columns, that neither the base rule nor a learned rule rejects."""
+    whole = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), F.col(text).alias("text"))
+    return apply_rules(text_statistics(whole, "document"), rules).filter("kept").select("document.*")

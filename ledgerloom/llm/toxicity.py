@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.llm.wordcodes import Words, pieces
 
@@ -255,8 +256,8 @@ def _margins(docs: DataFrame, model: Model, text: str, other: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, margins), pa.array(model.scores(margins))],
                                              names=[other, "first", "second", "score"])
 
-    kind = docs.schema[other].dataType.simpleString()
-    return docs.select(other, text).mapInArrow(run, f"`{other}` {kind}, first double, second double, score double")
+    schema = T.StructType([docs.schema[other], *[T.StructField(c, T.DoubleType()) for c in ("first", "second", "score")]])
+    return docs.select(other, text).mapInArrow(run, schema)
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -287,3 +288,9 @@ def score_texts(docs: DataFrame, model: Model | None, key: str = "doc_id", text:
         return docs.select(key, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     return _margins(docs, model, text, key).select(
         key, "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def keep_clean(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text is not predicted to be toxic."""
+    whole = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), F.col(text).alias("text"))
+    return score_texts(whole, model, "document").filter("predicted = 0").select("document.*")
