@@ -7,13 +7,18 @@ Two texts link when their sets of 5-word shingles have a Jaccard similarity of
    compared.
 2. Linked sets share at least one of the first quarter of their shingles in any
    common order (rare ones first here).  These are dealt by shingle; in each
-   group of nodes that share one, every node is compared with the group's first
-   node only.  That joins nearly all copies in work that grows with the input.
+   group of nodes that share one, every node is compared with one leader only,
+   the node with the least unusual text.  That joins nearly all copies in work
+   that grows with the input.
 3. What may still be missing are links between nodes that share a shingle but
-   not a component.  Shingles are hashed into 64 classes and a node's class
+   not a component.  Shingles are hashed into 256 classes and a node's class
    counts are a point.  Summed minima of coordinates bound the overlap of two
    sets, and of all sets below two tree nodes, so an R-tree over a group's
    points leaves few pairs to compare.  Large groups are dealt in blocks.
+
+How many shingles of the first quarters two sets must share follows from their
+sizes; for sets of like size it is a tenth of them.  Pairs that meet less often,
+such as long texts with a few common phrases, are never compared.
 """
 
 from __future__ import annotations
@@ -31,7 +36,12 @@ from ledgerloom.sources.sinks import new_job_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-CLASSES = 64
+CLASSES = 256
+# Long sets also have counts in finer classes, as they fill the coarse ones evenly.
+FINE_CLASSES = 2048
+LONG = 1500
+# Counts are stored in 16 bits; a full count stands for any number.
+FULL = (1 << 16) - 1
 LEAF = 16
 # Nodes of one block when the nodes that share a shingle are too many for one tree.
 BLOCK = 2000
@@ -40,6 +50,8 @@ BLOCK = 2000
 COUNTED_AT_ONCE = 1 << 22
 REPORTED_FROM = 4
 RANKED = 1 << 16
+# Shingles are dealt to so many tasks at least.
+LEAST_TASKS = 64
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -95,30 +107,39 @@ def _ranked(codes: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> np.nd
 
 
 def _nodes(docs: DataFrame, key: str, text: str, frequent: np.ndarray, ranks: np.ndarray) -> DataFrame:
-    """For each document its node, set size, class counts and the shingles that a linked set must share."""
+    """For each document its node, set size, class counts and the shingles that a linked set must share.
+
+    `usual` is the share of frequent shingles, from 0 to 255.
+    """
+    def classes(codes: np.ndarray, count: int) -> bytes:
+        found = np.bincount((codes & np.uint64(count - 1)).astype(np.int64), minlength=count)
+        return np.minimum(found, FULL).astype("<u2").tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in pieces(batch.column(1), lower=True):
-                nodes, sizes, counts, firsts = [], [], [], []
+                nodes, sizes, usual, counts, fine, firsts = [], [], [], [], [], []
                 for codes in shingle_sets(words):
                     sizes.append(len(codes))
                     if not len(codes):
-                        nodes.append(None)
-                        counts.append(None)
-                        firsts.append(None)
+                        for column in (nodes, usual, counts, fine, firsts):
+                            column.append(None)
                         continue
                     nodes.append(int(mix(codes).sum(dtype=np.uint64).view(np.int64)))
-                    counts.append(np.bincount((codes & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-                                  .astype("<i4").tobytes())
-                    firsts.append(_ranked(codes, frequent, ranks)[: len(codes) // 4 + 1].astype("<u8").tobytes())
+                    counts.append(classes(codes, CLASSES))
+                    fine.append(classes(codes, FINE_CLASSES) if len(codes) > LONG else None)
+                    keys = _ranked(codes, frequent, ranks)
+                    usual.append(255 * int((keys >> np.uint64(56) > 0).sum()) // len(codes))
+                    firsts.append(keys[: len(codes) // 4 + 1].astype("<u8").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(words)), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(counts, pa.binary()), pa.array(firsts, pa.binary())],
-                    names=["id", "node", "size", "counts", "firsts"])
+                     pa.array(usual, pa.int64()), pa.array(counts, pa.binary()), pa.array(fine, pa.binary()),
+                     pa.array(firsts, pa.binary())],
+                    names=["id", "node", "size", "usual", "counts", "fine", "firsts"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
-        run, f"id {kind}, node long, size long, counts binary, firsts binary")
+        run, f"id {kind}, node long, size long, usual long, counts binary, fine binary, firsts binary")
 
 
 def _binaries(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -136,50 +157,111 @@ def _long_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared(nodes: DataFrame) -> DataFrame:
-    """(shingle, node, leader) for every shingle that two nodes or more must share to link."""
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(meeting, node, leader, sizes of both) for every shingle that two nodes or more must share to link.
+
+    Nodes that meet at a shingle are told apart where their set sizes leave a gap that no link crosses.
+    """
+    tasks = max(LEAST_TASKS, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
             batch = batch.take(pa.array(once))
-            keys, lengths = _long_lists(batch.column(1))
+            keys, lengths = _long_lists(batch.column(3))
             row = np.repeat(np.arange(len(lengths)), lengths)
-            task = (keys % np.uint64(tasks)).astype(np.int64)
-            order = np.lexsort((task, row))
-            cell = (row * tasks + task)[order]
+            cell = row * tasks + (keys % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(cell, kind="stable")
+            cell = cell[order]
             edges = np.concatenate((np.flatnonzero(np.diff(cell, prepend=-1)), [len(cell)]))
+            row = pa.array(cell[edges[:-1]] // tasks)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((cell[edges[:-1]] % tasks).astype(np.int32)),
-                 batch.column(0).take(pa.array(cell[edges[:-1]] // tasks)), _binaries(keys[order], edges)],
-                names=["task", "node", "firsts"])
+                [pa.array((cell[edges[:-1]] % tasks).astype(np.int32)), batch.column(0).take(row),
+                 batch.column(1).take(row), batch.column(2).take(row), _binaries(keys[order], edges)],
+                names=["task", "node", "size", "usual", "firsts"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = [], []
+        columns: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            values, lengths = _long_lists(batch.column(2))
-            keys.append(values)
-            nodes.append(np.repeat(batch.column(1).to_numpy(), lengths))
-        if not keys:
+            keys, lengths = _long_lists(batch.column(4))
+            columns.append((keys, *[np.repeat(batch.column(c).to_numpy(), lengths) for c in (2, 1, 3)]))
+        if not columns:
             return
-        key, node = np.concatenate(keys), np.concatenate(nodes)
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-        key, node = key[new], node[new]
-        edges = np.concatenate((np.flatnonzero(np.diff(key, prepend=~key[:1])), [len(key)]))
+        key, size, node, usual = (np.concatenate(column) for column in zip(*columns, strict=True))
+        order = np.lexsort((node, size, key))
+        key, size, node, usual = key[order], size[order], node[order], usual[order]
+        other = np.ones(len(key), bool)
+        other[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+        key, size, node, usual = key[other], size[other], node[other], usual[other]
+        begins = np.ones(len(key), bool)
+        begins[1:] = (key[1:] != key[:-1]) | (100 * size[:-1] < PERCENT * size[1:])
+        edges = np.concatenate((np.flatnonzero(begins), [len(key)]))
         lengths = np.diff(edges)
-        many = np.repeat(lengths > 1, lengths)
-        leader = np.repeat(node[edges[:-1]], lengths)
-        for at in range(0, int(many.sum()), 1 << 18):
-            rows = np.flatnonzero(many)[at: at + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(key[rows].view(np.int64)), pa.array(node[rows]),
-                                              pa.array(leader[rows])], names=["shingle", "node", "leader"])
+        meeting = np.repeat(mix(key[edges[:-1]] + size[edges[:-1]].astype(np.uint64)).view(np.int64), lengths)
+        best = np.lexsort((node, -usual, np.repeat(np.arange(len(lengths)), lengths)))[edges[:-1]]
+        leader, leader_size = np.repeat(node[best], lengths), np.repeat(size[best], lengths)
+        many = np.flatnonzero(np.repeat(lengths > 1, lengths))
+        for at in range(0, len(many), 1 << 18):
+            rows = many[at: at + (1 << 18)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column[rows]) for column in (meeting, node, leader, size, leader_size)],
+                names=["meeting", "node", "leader", "size", "leader_size"])
+
+    dealt = nodes.filter("node IS NOT NULL").select("node", "size", "usual", "firsts").mapInArrow(
+        deal, "task int, node long, size long, usual long, firsts binary")
+    return dealt.repartitionById(tasks, F.col("task")).mapInArrow(
+        meet, "meeting long, node long, leader long, size long, leader_size long")
+
+
+def _enough(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with this overlap, or bound of it, and this sum of sizes may link."""
+    return (100 + PERCENT) * overlap.astype(np.int64) >= PERCENT * sizes
+
+
+def _least_meetings(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How often sets of these sizes must meet to link.
+
+    Of the first quarter of a set, all but the shingles that the other set lacks are shared, and the
+    first shared ones stand in the first quarters of both.
+    """
+    overlap = -(-PERCENT * (a + b) // (100 + PERCENT))
+    return np.maximum(1, np.minimum(a // 4 + 1 - a, b // 4 + 1 - b) + overlap)
+
+
+def _often_enough(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of (a, b, met, needed) that met as often as they needed to, over all rows."""
+    return (pairs.groupBy("a", "b").agg(F.sum("met").alias("met"), F.max("needed").alias("needed"))
+            .filter("met >= needed").select("a", "b"))
+
+
+def _counts(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    counts = np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int32).reshape(-1, CLASSES)
+    counts[counts == FULL] = 1 << 22
+    return counts
 
-    dealt = nodes.filter("node IS NOT NULL").select("node", "firsts").mapInArrow(
-        deal, "task int, node long, firsts binary")
-    return dealt.repartitionById(tasks, F.col("task")).mapInArrow(meet, "shingle long, node long, leader long")
+
+def _overlap_bound(a: bytes, b: bytes) -> int:
+    """Summed minima of two nodes' class counts, in the finest classes that both have."""
+    counts = [np.frombuffer(c, "<u2").astype(np.int64) for c in (a, b)]
+    coarse = min(map(len, counts))
+    counts = [np.where(c == FULL, 1 << 22, c).reshape(-1, coarse).sum(axis=0) for c in counts]
+    return int(np.minimum(*counts).sum())
+
+
+def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose class counts allow a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
+            bound = [_overlap_bound(a, b) for a, b in ends]
+            yield batch.select([0, 1]).filter(pa.array(_enough(np.array(bound, np.int64), batch.column(2).to_numpy())))
+
+    def end(name: str) -> DataFrame:
+        return points.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"),
+                             F.coalesce("fine", "counts").alias(f"counts_{name}"))
+
+    rows = pairs.join(end("a"), "a").join(end("b"), "b")
+    return rows.select("a", "b", F.col("size_a") + F.col("size_b"), "counts_a", "counts_b").mapInArrow(
+        run, "a long, b long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -220,18 +302,15 @@ def close_pairs(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     Sets of sizes m and n overlap in at most the summed minima of their class counts, and need an
     overlap of PERCENT / (100 + PERCENT) * (m + n).
     """
-    def enough(bound: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return (100 + PERCENT) * bound.astype(np.int64) >= PERCENT * size
-
     leaves = _boxes(points, sizes)
     most = np.array([points[leaf].max(axis=0) for leaf in leaves])
     least = np.array([sizes[leaf].min() for leaf in leaves])
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i, leaf in enumerate(leaves):
-        for j in i + np.flatnonzero(enough(np.minimum(most[i], most[i:]).sum(axis=1), least[i] + least[i:])):
+        for j in i + np.flatnonzero(_enough(np.minimum(most[i], most[i:]).sum(axis=1), least[i] + least[i:])):
             other = leaves[j]
             bound = np.minimum(points[leaf][:, None], points[other][None]).sum(axis=2)
-            a, b = np.nonzero(enough(bound, sizes[leaf][:, None] + sizes[other][None]))
+            a, b = np.nonzero(_enough(bound, sizes[leaf][:, None] + sizes[other][None]))
             a, b = leaf[a], other[b]
             new = a < b if i == j else a != b
             found_a.append(np.minimum(a, b)[new])
@@ -239,49 +318,67 @@ def close_pairs(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
-def _unjoined_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a shingle and may be similar, but are in different components so far."""
-    rows = shared.join(labels, "node", "left").select(
-        "shingle", "node", F.coalesce("component", "node").alias("component"))
-    mixed = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+def _pairs_in_small_cells(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs within cells that are too small for a tree."""
+    rows = np.repeat(starts, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    later = np.repeat(starts + lengths, lengths) - rows - 1
+    a = np.repeat(rows, later)
+    return a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+
+
+def _unjoined_pairs(shared: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs of nodes that meet and may link, but are in different components so far."""
+    rows = shared.select("meeting", "node").join(labels, "node", "left").select(
+        "meeting", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (rows.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("nodes"))
-             .filter("low != high").select("shingle", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("blocks")))
-    points = nodes.filter("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"),
-                                                                 F.first("counts").alias("counts"))
+             .filter("low != high").select("meeting", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (rows.join(mixed, "shingle").withColumn("block", block)
+    cells = (rows.join(mixed, "meeting").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "node", "component").join(points, "node"))
-
-    def pairs(cell: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(cell)
-        node, component = table["node"].to_numpy(), table["component"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<i4").reshape(-1, CLASSES)
-        a, b = close_pairs(counts, table["size"].to_numpy())
+             .select(F.xxhash64("meeting", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                     "node", "component").join(points.drop("fine"), "node").select("cell", "node", "component", "size", "counts"))
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        cell, node, component, size = (table[c].to_numpy() for c in ("cell", "node", "component", "size"))
+        counts = _counts(table["counts"])
+        edges = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]))
+        lengths = np.diff(edges)
+        small = lengths <= 2 * LEAF
+        a, b = _pairs_in_small_cells(edges[:-1][small], lengths[small])
         apart = component[a] != component[b]
-        a, b = node[a[apart]], node[b[apart]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        a, b = a[apart], b[apart]
+        near = [np.zeros(0, bool)]
+        for at in range(0, len(a), 1 << 16):
+            i, j = a[at: at + (1 << 16)], b[at: at + (1 << 16)]
+            near.append(_enough(np.minimum(counts[i], counts[j]).sum(axis=1), size[i] + size[j]))
+        found = [(a[np.concatenate(near)], b[np.concatenate(near)])]
+        for begin, end in zip(edges[:-1][~small], edges[1:][~small], strict=True):
+            a, b = close_pairs(counts[begin:end], size[begin:end])
+            apart = component[begin + a] != component[begin + b]
+            found.append((begin + a[apart], begin + b[apart]))
+        a, b = (node[np.concatenate(column)] for column in zip(*found, strict=True))
+        needed = np.concatenate([_least_meetings(size[i], size[j]) for i, j in found])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.ones(len(a), np.int64)),
+             pa.array(needed)], names=["a", "b", "met", "needed"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Works on whole cells, which may spread over batches."""
         held: list[pa.RecordBatch] = []
-        last = None
         for batch in batches:
-            cell = np.stack([batch.column(c).to_numpy() for c in ("shingle", "low", "high")])
-            edges = [0, *(np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-            for begin, end in zip(edges[:-1], edges[1:], strict=True):
-                if begin == end:
-                    continue
-                if held and last != tuple(cell[:, begin]):
-                    yield pairs(held)
-                    held = []
-                last = tuple(cell[:, begin])
-                held.append(batch.slice(begin, end - begin))
+            cell = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if cut or (held and held[-1].column(0)[-1].as_py() != cell[-1]):
+                yield pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            if len(cell):
+                held.append(batch.slice(cut))
         if held:
-            yield pairs(held)
+            yield pairs(pa.Table.from_batches(held))
 
-    return (cells.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
-            .mapInArrow(run, "a long, b long").distinct())
+    return (cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        run, "a long, b long, met long, needed long"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -295,15 +392,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     folder = new_job_folder(docs.sparkSession, "near-duplicates")
     nodes = _stored(_nodes(docs, key, text, *_frequent(docs, text)), folder, "nodes")
     shared = _stored(_shared(nodes), folder, "shared")
-    wanted = shared.select("node").distinct().join(
-        nodes.groupBy("node").agg(F.min("id").alias("id")), "node")
-    texts = _stored(docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-                    .join(wanted, "id").groupBy("node").agg(F.max("text").alias("text")), folder, "texts")
-
-    star = shared.filter("leader != node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = _stored(_linked(star, texts), folder, "links-1")
+    meeting = shared.select("node").distinct()
+    points = _stored(nodes.join(meeting, "node").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("counts").alias("counts"), F.first("fine").alias("fine")),
+        folder, "points")
+
+    def linked(pairs: DataFrame, turn: int) -> DataFrame:
+        pairs = _stored(pairs, folder, f"pairs-{turn}")
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = points.join(ends, "node").select("id", "node")
+        texts = _stored(docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                        .join(wanted, "id").groupBy("node").agg(F.max("text").alias("text")), folder, f"texts-{turn}")
+        return _stored(_linked(pairs, texts), folder, f"links-{turn}")
+
+    overlap = f"ceil({PERCENT} * (size + leader_size) / {100 + PERCENT})"
+    needed = f"greatest(1, least(size div 4 + 1 - size, leader_size div 4 + 1 - leader_size) + {overlap})"
+    star = shared.filter("leader != node").selectExpr("leader AS a", "node AS b", "1 AS met", f"{needed} AS needed")
+    links = linked(_possible(_often_enough(star), points), 1)
     labels = connected_components(links, f"{folder}/components-1")
-    rest = _stored(_linked(_unjoined_pairs(shared, labels, nodes), texts), folder, "links-2")
+    rest = linked(_possible(_often_enough(_unjoined_pairs(shared, labels, points)), points), 2)
     if not rest.isEmpty():
         labels = connected_components(links.unionByName(rest), f"{folder}/components-2")
 
@@ -313,3 +420,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     least = rows.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
     return rows.join(least, "component", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest key of each component, with all its columns.
+
+    Rows that repeat a key stay or go together; rows without a key can't be told apart and stay.
+    """
+    first = near_duplicates(docs, key, text).filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    return (docs.join(first, key, "left_semi").select(*[f"`{c}`" for c in docs.columns])
+            .unionByName(docs.filter(F.col(key).isNull())))
