@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words, or pairs of pieces, that a Python process remembers before it drops older ones.
-REMEMBERED = 250_000
+REMEMBERED = 750_000
 
 
 @dataclass(frozen=True)
