@@ -55,8 +55,13 @@ ALLOWED_EVENT_FORMATS = ("v2",)
 
 # Issue labels written to quarantine tables, by rule number.
 ISSUE_INVALID_USER = "user_id flags column issue"
-ISSUE_USER_APP = "user_id app_id NA in raw_user"
+ISSUE_USER_APP = "app not of the user's company"
+ISSUE_SEVERAL_IDENTITIES = "user with several identities"
 ISSUE_DUPLICATE = "DUPLICATE in source"
 ISSUE_PRIZE_CURRENCY = "prize currency differs from room"
 ISSUE_FEE_CURRENCY = "fee currency differs from room"
 ISSUE_UNKNOWN_WALLET = "ident_value not among accepted identities"
+ISSUE_NUMBERS = {
+    ISSUE_INVALID_USER: 11, ISSUE_UNKNOWN_WALLET: 11, ISSUE_USER_APP: 12, ISSUE_SEVERAL_IDENTITIES: 12,
+    ISSUE_DUPLICATE: 21, ISSUE_PRIZE_CURRENCY: 41, ISSUE_FEE_CURRENCY: 42,
+}

@@ -35,8 +35,8 @@ def correct_rates(quotes: DataFrame, inversions: DataFrame, dropped_ids: DataFra
 
     `inversions` (target, day): all four rates of that currency-day are inverted
     when rate_close < 1 (high and low are not swapped).  `dropped_ids` (id):
-    quotes removed.  `shifted_ids` (id): removed quotes that come back
-    `shift_days` days earlier.  Correction tables are tiny lists of known
+    quotes removed.  `shifted_ids` (id): quotes that move by `shift_days` days,
+    whether or not they are also listed as dropped.  Correction tables are tiny lists of known
     incidents; adaptive execution broadcasts them once it has measured them.
     """
     q = quotes.withColumn("_day", F.to_date("ts_start"))
@@ -52,6 +52,7 @@ def correct_rates(quotes: DataFrame, inversions: DataFrame, dropped_ids: DataFra
     kept = q.join(dropped_ids.select("id").distinct(), "id", "left_anti")
     if shifted_ids is None:
         return kept.select(*quotes.columns)
+    kept = kept.join(shifted_ids.select("id").distinct(), "id", "left_anti")
     moved = (q.join(shifted_ids.select("id").distinct(), "id", "left_semi")
              .withColumn("ts_start", ts_ntz(F.timestamp_add("DAY", F.lit(shift_days), "ts_start")))
              .withColumn("ts_end", ts_ntz(F.timestamp_add("DAY", F.lit(shift_days), "ts_end"))))

@@ -116,12 +116,12 @@ def latest_account_balances(balances: DataFrame, repaired: DataFrame) -> DataFra
 
 
 def carry_forward_balances(previous: DataFrame | None, batch_balances: DataFrame) -> DataFrame:
-    """Add each account's last stored balance to a new batch's running balances.
+    """Add each account's last stored balance to a new batch's running balances and return the whole table.
 
-    `previous` holds the stored balance rows (account, id, created_at, balance,
-    is_latest); `batch_balances` is `running_balance` over the new rows only.
-    Returns the batch rows with opening balances added and `is_latest` set on
-    the newest real row of each account (ordered by created_at, then id).
+    `previous` is an earlier result of this function; `batch_balances` is
+    `running_balance` over the new rows only, which come after all stored rows
+    of their account.  `is_latest` marks the newest row of each account
+    (ordered by created_at, then id) and moves with each batch.
     """
     b = batch_balances
     if previous is not None:
@@ -131,7 +131,13 @@ def carry_forward_balances(previous: DataFrame | None, batch_balances: DataFrame
             "balance", F.col("balance") + F.coalesce(F.col("_opening"), F.lit(0.0))).drop("_opening")
     newest = b.groupBy(*ACCOUNT).agg(F.max(F.struct("created_at", "id")).alias("_newest"))
     b = null_safe_join(b, newest, ACCOUNT, "left")
-    return b.withColumn("is_latest", F.struct("created_at", "id") == F.col("_newest")).drop("_newest")
+    b = b.withColumn("is_latest", F.struct("created_at", "id") == F.col("_newest")).drop("_newest")
+    if previous is None:
+        return b
+    renewed = newest.select(*ACCOUNT, F.lit(True).alias("_renewed"))
+    old = null_safe_join(previous, renewed, ACCOUNT, "left")
+    old = old.withColumn("is_latest", F.col("is_latest") & F.col("_renewed").isNull()).drop("_renewed")
+    return old.unionByName(b)
 
 
 def consume_credits_fifo(ledger: DataFrame) -> DataFrame:

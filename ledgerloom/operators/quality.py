@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,7 +96,7 @@ def validate_idents(idents: DataFrame, players: DataFrame) -> DataFrame:
     j = one.join(users, "user_id", "left").join(per_user, "user_id")
     issue = first_failure(
         (~F.coalesce(F.col("_valid"), F.lit(False)), codes.ISSUE_INVALID_USER),
-        (F.col("_rows") > 1, codes.ISSUE_USER_APP),
+        (F.col("_rows") > 1, codes.ISSUE_SEVERAL_IDENTITIES),
     )
     return j.withColumn("issue_type", issue).select(*idents.columns, "issue_type")
 
@@ -228,28 +228,38 @@ def hash_change_capture(previous: DataFrame | None, current: DataFrame, keys: li
     )
 
 
-def reconcile_late_rows(source: DataFrame, cursor_col: str, cursor: dt.datetime,
-                        landed: list[DataFrame]) -> DataFrame:
-    """Whole source rows at or before the cursor found in none of the landed tables.
+def reconcile_late_rows(source: DataFrame, keys: list[str], cursor_col: str, cursor: dt.datetime,
+                        landed: list[DataFrame], compare: list[str] | None = None) -> DataFrame:
+    """Current source rows at or before the cursor that none of the landed tables holds.
 
-    Catches rows inserted late behind the cursor and rows edited in place
-    (not deletes).  Set difference is distinct and NULL-safe; JSON columns
-    are compared as text.
+    Catches rows inserted late behind the cursor and rows edited in place (not
+    deletes).  Only the newest version of each key counts, so versions that a
+    newer row replaced are not late.  Rows are compared on `compare` (all
+    columns by default), where NULL equals NULL.
     """
-    cols = source.columns
-    seen = None
-    for t in landed:
-        part = t.select(*cols)
-        seen = part if seen is None else seen.unionByName(part)
-    behind = source.filter(F.col(cursor_col) <= F.lit(cursor).cast("timestamp_ntz"))
-    return behind if seen is None else behind.subtract(seen)
-
-
-def assemble_retry_batch(new_rows: DataFrame, late_rows: DataFrame, source: DataFrame,
-                         quarantine: DataFrame, keys: list[str]) -> DataFrame:
-    """Current source rows of quarantined keys, unioned with new and late rows into one distinct batch.
-
-    The caller empties the quarantine table after this batch is validated.
+    compare = compare or source.columns
+    current = newest_rows(source, keys, cursor_col).drop("_conflict").filter(
+        F.col(cursor_col) <= F.lit(cursor).cast("timestamp_ntz"))
+    if not landed:
+        return current
+    known = landed[0].select(*compare)
+    for table in landed[1:]:
+        known = known.unionByName(table.select(*compare))
+    row = F.to_json(F.struct(*[F.col(c) for c in sorted(compare)]), {"ignoreNullFields": "false"})
+    return current.withColumn("_row", row).join(known.select(row.alias("_row")), "_row", "left_anti").drop("_row")
+
+
+def assemble_retry_batch(new_rows: DataFrame, late_rows: DataFrame, source: DataFrame, quarantine: DataFrame,
+                         keys: list[str], cursor_col: str = "updated_at", siblings: list[str] | None = None) -> DataFrame:
+    """The current source rows of every key that is new, late or quarantined, as one distinct batch.
+
+    A key's rows that share its newest time all come along, so that conflicts
+    stay visible.  `siblings` names the columns by which rows are judged
+    together, where that is more than the key.  The caller empties the
+    quarantine table after this batch is validated.
     """
-    retry = source.join(quarantine.select(*keys).distinct(), keys, "left_semi")
-    return new_rows.unionByName(late_rows).unionByName(retry).distinct()
+    by = siblings or keys
+    touched = (new_rows.select(*by).unionByName(late_rows.select(*by)).unionByName(quarantine.select(*by)).distinct())
+    rows = source.join(touched, by, "left_semi").select(*source.columns)
+    newest = F.max(cursor_col).over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).filter(F.col(cursor_col) == F.col("_newest")).drop("_newest").distinct()

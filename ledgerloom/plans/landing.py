@@ -2,17 +2,16 @@
 
 `IncrementalLanding` runs one entity's landing cycle against a state folder:
 
-1. read source rows past the stored cursor, plus the current source rows of
-   every quarantined key (retries);
+1. read the current source rows of every key that has rows past the stored
+   cursor, that has a late row behind it, or that is quarantined (retries);
 2. label the batch with the entity's validation rules;
 3. rewrite the accepted table (batch keys replaced, accepted rows added) and
    the quarantine table (batch keys replaced, failures added);
 4. advance the cursor last, never backwards.
 
 Each table is a `VersionedTable`, so a run that stops half-way leaves the
-previous state live and simply runs again.  The `(spark, tables_dir)`
-functions at the bottom return the landed result of one full read of the
-feed, which is what repeated incremental runs converge to.
+previous state live and simply runs again.  `landed` states what repeated
+runs converge to, from one full read of the feed.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import codes
 from ledgerloom.operators import current, fx, quality
 from ledgerloom.plans.common import AS_OF
 from ledgerloom.sources.sinks import VersionedTable, append_new_versions, new_job_folder
@@ -41,6 +42,10 @@ class EntitySpec:
     validate: Callable[[DataFrame, Tables], DataFrame]
     # optional expansion of accepted rows (users fan out to their company's apps)
     expand: Callable[[DataFrame, Tables], DataFrame] | None = None
+    # columns by which rows are judged together, where that is more than the key
+    siblings: tuple[str, ...] | None = None
+    # columns that landing fills in, which therefore can't tell a late row
+    filled: tuple[str, ...] = ()
 
 
 def _plays(batch: DataFrame, t: Tables) -> DataFrame:
@@ -72,8 +77,9 @@ ENTITIES = {
     "players": EntitySpec("players", ("user_id",), "updated_at", tuple(quality.USER_COLUMNS), _users,
                           _expand_users),
     "player_idents": EntitySpec("player_idents", ("user_id", "ident_value"), "updated_at",
-                                tuple(quality.IDENT_COLUMNS), _idents),
-    "money_ledger": EntitySpec("money_ledger", ("id",), "created_at", tuple(quality.LEDGER_COLUMNS), _ledger),
+                                tuple(quality.IDENT_COLUMNS), _idents, siblings=("user_id",)),
+    "money_ledger": EntitySpec("money_ledger", ("id",), "created_at", tuple(quality.LEDGER_COLUMNS), _ledger,
+                               filled=("app_id",)),
     "wallet_payments": EntitySpec("wallet_payments", ("id",), "updated_at", tuple(quality.PAYMENT_COLUMNS),
                                   _payments),
 }
@@ -88,6 +94,8 @@ class IncrementalLanding:
         self.accepted = VersionedTable(spark, f"{state_dir}/{spec.name}/accepted")
         self.quarantine = VersionedTable(spark, f"{state_dir}/{spec.name}/quarantine")
         self.cursor = VersionedTable(spark, f"{state_dir}/{spec.name}/cursor")
+        self.batch = VersionedTable(spark, f"{state_dir}/{spec.name}/batch")
+        self.labelled = VersionedTable(spark, f"{state_dir}/{spec.name}/labelled")
 
     def stored_cursor(self):
         c = self.cursor.read()
@@ -101,42 +109,41 @@ class IncrementalLanding:
             source = source.filter(F.col(spec.cursor) <= F.lit(upto))
         cur = self.stored_cursor()
         new_rows = source if cur is None else source.filter(F.col(spec.cursor) > F.lit(cur))
-        q_old = self.quarantine.read()
+        q_old, a_old = self.quarantine.read(), self.accepted.read()
         batch = new_rows
-        if q_old is not None:
-            batch = quality.assemble_retry_batch(new_rows, source.limit(0), source, q_old, keys)
-        labelled = spec.validate(batch, tables)
+        if cur is not None:
+            compare = [c for c in source.columns if c in spec.columns and c not in spec.filled]
+            late = quality.reconcile_late_rows(source, keys, spec.cursor, cur, [a_old, q_old], compare)
+            batch = quality.assemble_retry_batch(new_rows, late, source, q_old, keys, spec.cursor,
+                                                 list(spec.siblings or keys))
+        # Rows are judged from a stored batch, and the judged rows, which are read several times, are stored too.
+        labelled = self.labelled.write(spec.validate(self.batch.write(batch), tables))
         ok = quality.accepted(labelled, [c for c in labelled.columns if c != "issue_type"])
         if spec.expand is not None:
             ok = spec.expand(ok, tables)
         ok = ok.select(*spec.columns)
         bad = quality.quarantined(labelled)
         touched = labelled.select(*keys).distinct()
-        a_old = self.accepted.read()
         a_new = ok if a_old is None else a_old.join(touched, keys, "left_anti").unionByName(ok)
         q_new = bad if q_old is None else q_old.join(touched, keys, "left_anti").unionByName(bad)
         accepted = self.accepted.write(a_new)
         quarantine = self.quarantine.write(q_new)
-        batch_max = batch.agg(F.max(spec.cursor)).first()[0]
+        batch_max = labelled.agg(F.max(spec.cursor)).first()[0]
         new_cursor = max([c for c in (cur, batch_max) if c is not None], default=None)
         if new_cursor is not None and new_cursor != cur:
             self.cursor.write(self.spark.createDataFrame([(new_cursor,)], f"cursor {self._cursor_type(source)}"))
-        return {"accepted": accepted, "quarantine": quarantine, "cursor": new_cursor}
+        settled = q_old is not None and accepted.join(q_old.select(*keys), keys, "left_semi").isEmpty()
+        return {"accepted": accepted, "quarantine": quarantine, "cursor": new_cursor, "settled": settled}
 
     def _cursor_type(self, source: DataFrame) -> str:
         return source.schema[self.spec.cursor].dataType.simpleString()
 
-    def run_until_stable(self, source: DataFrame, tables: Tables, max_runs: int = 5) -> DataFrame:
-        """Run cycles until the quarantine stops shrinking (retries resolved or hopeless)."""
-        out = self.run(source, tables)
-        size = out["quarantine"].count()
-        for _ in range(max_runs - 1):
+    def run_until_stable(self, source: DataFrame, tables: Tables) -> DataFrame:
+        """Run cycles until one accepts no key that was quarantined before it."""
+        while True:
             out = self.run(source, tables)
-            n = out["quarantine"].count()
-            if n >= size:
-                break
-            size = n
-        return out["accepted"]
+            if out["settled"]:
+                return out["accepted"]
 
 
 def landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -151,23 +158,23 @@ def landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
 
 
 def ingest_game_plays(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "game_plays")
+    return run_landing(spark, root, "game_plays")
 
 
 def ingest_players(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "players")
+    return run_landing(spark, root, "players")
 
 
 def ingest_player_idents(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "player_idents")
+    return run_landing(spark, root, "player_idents")
 
 
 def ingest_money_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "money_ledger")
+    return run_landing(spark, root, "money_ledger")
 
 
 def ingest_wallet_payments(spark: SparkSession, root: str) -> DataFrame:
-    return landed(spark, root, "wallet_payments")
+    return run_landing(spark, root, "wallet_payments")
 
 
 def scope_to_apps(spark: SparkSession, root: str) -> DataFrame:
@@ -216,6 +223,34 @@ def ingest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     return fx.bucket_rates(Tables(spark, root).fx_quotes)
 
 
+def _record_key(entity: str) -> F.Column:
+    keys = [F.col(k).cast("string") for k in ENTITIES[entity].keys]
+    return F.concat_ws("|", *keys)
+
+
+def land_feeds(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
+    """Land all five feeds in arrival steps and list the route that each record took.
+
+    One row per feed and record: `accepted`, or `quarantined` with the number
+    of the first rule that its current row fails.
+    """
+    t = Tables(spark, root)
+    folder = new_job_folder(spark, "landing")
+    number = F.create_map(*[F.lit(v) for pair in codes.ISSUE_NUMBERS.items() for v in pair])
+    routes = []
+    for entity in ENTITIES:
+        accepted = run_landing(spark, root, entity, folder, batches)
+        quarantine = IncrementalLanding(spark, ENTITIES[entity], folder).quarantine.read()
+        failed = (quarantine.groupBy(_record_key(entity).alias("record_key"))
+                  .agg(F.min(number[F.col("issue_type")]).cast("int").alias("issue")))
+        passed = (accepted.select(_record_key(entity).alias("record_key")).distinct()
+                  .join(failed, "record_key", "left_anti").withColumn("issue", F.lit(None).cast("int")))
+        routes.append(passed.unionByName(failed).select(
+            F.lit(entity).alias("feed"), "record_key",
+            F.when(F.col("issue").isNull(), "accepted").otherwise("quarantined").alias("route"), "issue"))
+    return reduce(DataFrame.unionByName, routes)
+
+
 def run_landing(spark: SparkSession, root: str, entity: str, state_dir: str | None = None,
                 batches: int = 1) -> DataFrame:
     """Land an entity incrementally in `batches` cursor steps into a state folder and return the accepted table."""

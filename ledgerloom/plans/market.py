@@ -66,7 +66,8 @@ class MarketScreen:
     fails, and a re-run after a stop recomputes from the stored prices.
     Ranks are recomputed for every date on or after the earliest changed
     price (any trailing window that could include it); other dates keep
-    their stored ranks.
+    their stored ranks.  That date is stored before the prices are and
+    cleared after the ranks are, so a stopped run's changes are not lost.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -77,6 +78,13 @@ class MarketScreen:
         self.stats = VersionedTable(spark, f"{state_dir}/stats")
         self.gate = VersionedTable(spark, f"{state_dir}/gate")
         self.ranks = VersionedTable(spark, f"{state_dir}/ranks")
+        self.pending = VersionedTable(spark, f"{state_dir}/pending", "changed_from date")
+
+    def _pending_from(self, *dates: dt.date | None) -> dt.date | None:
+        """Store and return the earliest of the dates from which ranks are to be recomputed."""
+        first = min((d for d in dates if d is not None), default=None)
+        self.pending.write(self.spark.createDataFrame([(first,)], self.pending.schema))
+        return first
 
     def run(self, t: Tables, now: dt.datetime | None = None) -> dict:
         now = now or dt.datetime(2000, 1, 1)
@@ -85,10 +93,12 @@ class MarketScreen:
         batch = market.accepted_prices(parsed)
         merged = upsert_changed(self.prices.read(), batch, ["ticker", "trade_date"], ["close_price", "volume"],
                                 F.lit(now).cast("timestamp_ntz"))
+        before = self.pending.read().agg(F.min("changed_from")).first()[0]
+        changed = merged.filter(F.col("action") != "unchanged").agg(F.min("trade_date")).first()[0]
+        changed_from = self._pending_from(before, changed)
         prices_full = self.prices.write(merged)
         counts = {r["action"]: r["n"] for r in prices_full.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
                   .collect()}
-        changed_from = prices_full.filter(F.col("action") != "unchanged").agg(F.min("trade_date")).first()[0]
         prices = prices_full.select("ticker", "trade_date", "close_price", "volume")
         if changed_from is None and self.ranks.exists():
             return {"counts": counts, "ranks": self.ranks.read()}
@@ -101,6 +111,7 @@ class MarketScreen:
             fresh = (old.filter(F.col("trade_date") < F.lit(changed_from))
                      .unionByName(fresh.filter(F.col("trade_date") >= F.lit(changed_from))))
         ranks = self.ranks.write(fresh)
+        self._pending_from(None)
         return {"counts": counts, "ranks": ranks}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import fx, ledger
 from ledgerloom.plans.common import AS_OF, rate_grid
 from ledgerloom.sources.sinks import new_job_folder
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import Tables, table_path
 from ledgerloom.streaming.balances import BalanceStream
 
 
@@ -48,7 +48,8 @@ def account_balances(spark: SparkSession, root: str) -> DataFrame:
 def stream_account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Read the ledger of `root` as a checkpointed stream into a fresh balance table and return it."""
     folder = new_job_folder(spark, "account-balances")
-    return BalanceStream(spark, f"{folder}/state").run(root, f"{folder}/checkpoint", file_glob="money_ledger.parquet")
+    return BalanceStream(spark, f"{folder}/state").run(
+        table_path(root, "money_ledger"), f"{folder}/checkpoint")
 
 
 def consume_credits_fifo(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ class Warehouse:
         self.t = Tables(spark, root)
         self.as_of = as_of
         self.thresholds = thresholds
-        self.materialize = materialize and bool(spark.sparkContext.getCheckpointDir())
+        self.materialize = materialize
         self._folder: str | None = None
         self._n = 0
 

@@ -26,8 +26,6 @@ def state_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that persist tables need a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 
@@ -36,6 +34,19 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isFile()
+
+
 def write_table(df: DataFrame, location: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Replace or append a Parquet table, optionally laid out by partition columns."""
@@ -68,11 +79,11 @@ class VersionedTable:
         return f"{self.location}/_manifest"
 
     def current_version(self) -> int | None:
-        try:
-            row = self.spark.read.json(self._manifest).agg(F.max("version")).first()
-        except Exception:  # no manifest yet: the table is empty
+        if not path_exists(self.spark, self._manifest):
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        versions = self.spark.read.json(self._manifest, schema="version long", mode="FAILFAST")
+        newest = versions.agg(F.max("version")).first()[0]
+        return None if newest is None else int(newest)
 
     def exists(self) -> bool:
         return self.current_version() is not None

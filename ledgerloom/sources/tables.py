@@ -17,6 +17,8 @@ SOURCE_TABLES = (
     "money_ledger", "wallet_payments", "device_events", "fx_quotes",
     "ad_spend_sheet", "price_sheet", "instruments",
 )
+# Tables that single jobs read and that no landing job watches.
+OTHER_TABLES = ("wallet_registry", "app_profiles", "award_events", "portfolios")
 
 # The wide spend sheet: identity columns, then one double column per ad source.
 AD_SPEND_SOURCES = (
@@ -57,7 +59,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SOURCE_TABLES:
+        if name.startswith("_") or name not in SOURCE_TABLES + OTHER_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)

@@ -18,6 +18,8 @@ that stops half-way is replayed and rewrites the same state.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from ledgerloom.functions.columns import currency_match
 from ledgerloom.operators import ledger
 from ledgerloom.operators.windows import null_safe_join
-from ledgerloom.sources.sinks import VersionedTable
+from ledgerloom.sources.sinks import VersionedTable, is_file
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -69,14 +71,18 @@ class BalanceStream:
             kept = null_safe_join(old, touched, ledger.ACCOUNT, "left_anti")
             self.balances.write(kept.unionByName(latest))
 
-    def run(self, source_dir: str, checkpoint: str, file_glob: str = "*.parquet",
-            files_per_batch: int | None = None) -> DataFrame:
-        """Process every file now in `source_dir` (available-now trigger) and return the balance table."""
-        reader = (self.spark.readStream.schema(LEDGER_SCHEMA)
-                  .option("pathGlobFilter", file_glob))
+    def run(self, ledger_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process every file now in the ledger table (available-now trigger) and return the balance table.
+
+        `ledger_path` is the table's folder of part files, or its only file.
+        """
+        reader = self.spark.readStream.schema(LEDGER_SCHEMA)
+        if is_file(self.spark, ledger_path):
+            ledger_path, name = os.path.split(ledger_path)
+            reader = reader.option("pathGlobFilter", name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        query = (reader.parquet(source_dir).writeStream
+        query = (reader.parquet(ledger_path).writeStream
                  .foreachBatch(self.apply_batch)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)

@@ -28,6 +28,8 @@ def _data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Spark's Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
     s = (SparkSession.builder.master("local[4]")
          .appName("ledgerloom-tests")
          .config("spark.sql.shuffle.partitions", "8")
