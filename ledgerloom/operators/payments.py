@@ -173,3 +173,24 @@ def wallet_audit(payments: DataFrame, idents: DataFrame, registry: DataFrame, si
     uninit = (registry.filter(F.col("init") == 0).select("ident_value", "ident_type").distinct()
               .withColumn("finding", F.lit("wallet not initialised")))
     return missing_ident.unionByName(recent).unionByName(uninit)
+
+
+def reconcile_payments(ledger: DataFrame, payments: DataFrame) -> DataFrame:
+    """Deposits and withdrawals that the ledger and the payment service book differently often.
+
+    Both sides are counted by type, currency, time and amount.  A withdrawal's
+    ledger change is the negative amount, so a row with the wrong sign matches
+    no payment and is listed with a negative amount.
+    """
+    current = current_payments(payments).filter(
+        ((F.col("type") == "deposit") & (F.col("status") == 3))
+        | ((F.col("type") == "withdraw") & F.col("status").isin(1, 3)))
+    booked = distinct_ledger(ledger).filter(F.col("reason").isin("deposit", "withdraw"))
+    amount = F.when(F.col("reason") == "deposit", F.col("change")).otherwise(-F.col("change"))
+    sides = current.select("type", "currency", "created_at", "amount", F.lit(1).alias("paid"), F.lit(0).alias("booked")
+                           ).unionByName(booked.select(F.col("reason").alias("type"), "currency", "created_at",
+                                                       amount.alias("amount"), F.lit(0).alias("paid"),
+                                                       F.lit(1).alias("booked")))
+    return (sides.groupBy("type", "currency", "created_at", "amount")
+            .agg(F.sum("paid").alias("payment_rows"), F.sum("booked").alias("ledger_rows"))
+            .filter("payment_rows != ledger_rows"))

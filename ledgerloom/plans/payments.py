@@ -109,3 +109,9 @@ def dormant_user_confiscation(spark: SparkSession, root: str) -> DataFrame:
     d = risk.decide_withdrawals(w.risk_features(), w.thresholds, confiscate=True)
     return d.select("id", "app_id", "user_id", "ex_amount", "decision", "reason", "shared_address",
                     "abnormal_score_diff", "other_users")
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits and withdrawals that only the ledger or only the payment service knows, or knows more often."""
+    t = Warehouse(spark, root).t
+    return payments.reconcile_payments(t.money_ledger, t.wallet_payments)

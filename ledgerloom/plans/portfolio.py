@@ -15,10 +15,10 @@ Every function evaluates all snapshots in one set-based pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import market, positions
+from ledgerloom.operators import market, positions, valuation
 from ledgerloom.plans.market import landed_prices, ranks_from
 from ledgerloom.sources.tables import Tables
 
@@ -62,3 +62,10 @@ class PositionBook:
 
     def average_cost_basis(self) -> DataFrame:
         return positions.average_cost_basis(self.closed_lots())
+
+
+def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
+    """Cash, open lots at market and money paid in of every stored portfolio on every trading day."""
+    t = Tables(spark, root)
+    prices = landed_prices(t)
+    return valuation.portfolio_history(t.portfolios, prices, market.coverage_gate(prices), t.instruments)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import attribution, dimensions, events, lifecycle
+from ledgerloom.operators import attribution, cohorts, dimensions, events, lifecycle
 from ledgerloom.plans.common import AS_OF
 from ledgerloom.plans.warehouse import Warehouse
 
@@ -86,3 +86,21 @@ def user_profile(spark: SparkSession, root: str) -> DataFrame:
     first_dep = w.owned_stream("deposit").groupBy("user_id").agg(F.min("created_at").alias("first_deposit_at"))
     places = events.first_last_location(w.sessions)
     return lifecycle.user_profile(w.users_with_cost, first_dep, places)
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """What share of each app's new users came back one, seven and thirty days later."""
+    w = Warehouse(spark, root)
+    return cohorts.retention_cohorts(w.accepted_users, w.plays, w.sessions, AS_OF.date())
+
+
+def user_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's first five and latest plays, plays by type, sessions, deposits and withdrawals."""
+    w = Warehouse(spark, root)
+    return cohorts.user_lifecycle(cohorts.lifecycle_events(w.plays_with_type, w.sessions, w.owned_streams))
+
+
+def channel_payback(spark: SparkSession, root: str) -> DataFrame:
+    """What each channel's monthly signups cost, and what those users paid, withdrew and earned the house."""
+    w = Warehouse(spark, root)
+    return cohorts.channel_payback(w.users_with_cost, w.owned_streams, w.facts)
