@@ -37,7 +37,8 @@ MARKED_ASIDE = re.compile(
     r"newsletter|notice|overlay|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|site-header|"
     r"skip-link|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|"""
+                    r"""style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>" + "|".join(RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -131,12 +132,15 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
 def fit(pages: DataFrame, html_column: str = "html", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
     """Learn weights from at most `sample_pages` pages that mark their content, chosen by a hash of the page."""
     marked = F.col(html_column).rlike(r"(?i)<(article|main)\b")
-    rows = (pages.filter(marked).select(F.xxhash64(html_column).alias("_order"), html_column)
-            .orderBy("_order").limit(sample_pages).select(html_column).collect())
+    hashed = pages.filter(marked).select(F.xxhash64(html_column).alias("_order"), html_column)
+    # The hashes alone decide first, so that only the sample's pages travel.
+    last = hashed.select("_order").orderBy("_order").limit(sample_pages).agg(F.max("_order")).first()[0]
+    rows = hashed.filter(F.col("_order") <= F.lit(last)).select(html_column).limit(sample_pages).collect()
     return learn_weights([r[0] for r in rows])
 
 
-def extract_pages(pages: DataFrame, weights: dict[str, float], html_column: str = "html", text: str = "text") -> DataFrame:
+def extract_pages(pages: DataFrame, weights: dict[str, float], html_column: str = "html",
+                  text: str = "text") -> DataFrame:
     """Replace the page by its main `text` (empty if there is none); other columns stay.  Whole pages are read."""
     others = [c for c in pages.columns if c not in (html_column, text)]
 
