@@ -106,7 +106,7 @@ def withdrawal_actions(spark: SparkSession, root: str) -> DataFrame:
 def dormant_user_confiscation(spark: SparkSession, root: str) -> DataFrame:
     """Decisions with the three confiscate rules switched on: abnormal scores, shared payout address, shared device."""
     w = Warehouse(spark, root)
-    d = risk.decide_withdrawals(w.risk_features(), w.thresholds, confiscate=True)
+    d = risk.decide_withdrawals(w.risk_features(confiscate=True), w.thresholds, confiscate=True)
     return d.select("id", "app_id", "user_id", "ex_amount", "decision", "reason", "shared_address",
                     "abnormal_score_diff", "other_users")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import attribution, cohorts, dimensions, events, lifecycle
+from ledgerloom.operators import attribution, cohorts, current, dimensions, events, lifecycle
 from ledgerloom.plans.common import AS_OF
 from ledgerloom.plans.warehouse import Warehouse
 
@@ -83,7 +83,11 @@ def weighted_activity(spark: SparkSession, root: str) -> DataFrame:
 def user_profile(spark: SparkSession, root: str) -> DataFrame:
     """Real and placeholder users with acquisition cost, first processed deposit, and first and last place."""
     w = Warehouse(spark, root)
-    first_dep = w.owned_stream("deposit").groupBy("user_id").agg(F.min("created_at").alias("first_deposit_at"))
+    # A deposit's time needs no exchange rate, so the payments are not valued.
+    deposits = current.current_payments(w.t.wallet_payments).filter("type = 'deposit' AND status = 3")
+    owners = w.owners.filter("owner_user_id != 'NA'").select("id", F.col("owner_user_id").alias("user_id"))
+    first_dep = (deposits.select("id", "created_at").join(owners, "id").groupBy("user_id")
+                 .agg(F.min("created_at").alias("first_deposit_at")))
     places = events.first_last_location(w.sessions)
     return lifecycle.user_profile(w.users_with_cost, first_dep, places)
 

@@ -63,6 +63,11 @@ class Warehouse:
     def plays(self) -> DataFrame:
         return current.current_plays(self.t.game_plays)
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """Plays with fees, status and payout, but without any value in USD."""
+        return gameplay.settle_plays(self.plays)
+
     @cached_property
     def facts(self) -> DataFrame:
         return self._keep(gameplay.play_facts(self.plays, self.grid))
@@ -161,7 +166,7 @@ class Warehouse:
 
     @cached_property
     def win_rates(self) -> DataFrame:
-        return risk.user_win_rates(self.facts)
+        return risk.user_win_rates(self.settled)
 
     @cached_property
     def depositors(self) -> DataFrame:
@@ -169,18 +174,21 @@ class Warehouse:
 
     @cached_property
     def device_sharing(self) -> DataFrame:
-        return risk.shared_devices(self.flat_events, self.facts, self.thresholds)
+        return risk.shared_devices(self.flat_events, gameplay.with_status(self.plays_with_type), self.thresholds)
 
     @cached_property
     def score_bands(self) -> DataFrame:
-        return risk.score_gap_bands(self.facts, self.as_of, self.thresholds)
+        return risk.score_gap_bands(self.settled, self.as_of, self.thresholds)
 
     @cached_property
     def abnormal(self) -> DataFrame:
-        return risk.abnormal_matches(self.facts, self.score_bands)
+        return risk.abnormal_matches(self.settled, self.score_bands)
 
-    def risk_features(self) -> DataFrame:
-        """One row per pending request with every decision input (missing features count 0 / false)."""
+    def risk_features(self, confiscate: bool = False) -> DataFrame:
+        """One row per pending request with every decision input (missing features count 0 / false).
+
+        Shared payout addresses and abnormal scores are looked up only for the `confiscate` rules.
+        """
         th = self.thresholds
         owner = self.owners.select("id", F.col("owner_user_id").alias("user_id"))
         req = self.pending.select("id", "app_id", "ident_value", "ex_amount", "created_at").join(owner, "id", "left")
@@ -189,18 +197,15 @@ class Warehouse:
         hours = risk.age_requests(self.pending, self.as_of).select("id", "working_hours")
         wr = (self.win_rates.filter((F.col("game_type") == "hard") & (F.col("fake_flag") == "normal"))
               .select("app_id", "user_id", "win_rate"))
-        shared = (risk.shared_addresses(self.t.wallet_payments).select("app_id", "ident_value").distinct()
-                  .withColumn("shared_address", F.lit(True)))
-        abn = (self.abnormal.join(self.facts.select("id", "hard_fee", "game_type"), "id")
-               .filter((F.col("game_type") == "hard") & (F.coalesce("hard_fee", F.lit(0.0)) > th.abnormal_fee_floor))
-               .groupBy("user_id").agg(F.countDistinct("match_id").alias("_abn"))
-               .select("user_id", (F.col("_abn") > th.min_abnormal_matches).alias("abnormal_score_diff")))
         f = (req.join(dep, ["ident_value", "app_id"], "left")
              .join(dev, ["app_id", "user_id"], "left")
              .join(hours, "id", "left")
-             .join(wr, ["app_id", "user_id"], "left")
-             .join(shared, ["app_id", "ident_value"], "left")
-             .join(abn, "user_id", "left"))
+             .join(wr, ["app_id", "user_id"], "left"))
+        if confiscate:
+            f = f.join(self._shared_addresses(), ["app_id", "ident_value"], "left").join(
+                self._abnormal_users(), "user_id", "left")
+        else:
+            f = f.withColumns({"shared_address": F.lit(False), "abnormal_score_diff": F.lit(False)})
         return f.select(
             "id", "app_id", "user_id", "ident_value", "ex_amount", "created_at",
             F.coalesce("deposits_usd", F.lit(0.0)).alias("deposits_usd"),
@@ -211,6 +216,17 @@ class Warehouse:
             F.coalesce("abnormal_score_diff", F.lit(False)).alias("abnormal_score_diff"),
         )
 
+    def _shared_addresses(self) -> DataFrame:
+        return (risk.shared_addresses(self.t.wallet_payments).select("app_id", "ident_value").distinct()
+                .withColumn("shared_address", F.lit(True)))
+
+    def _abnormal_users(self) -> DataFrame:
+        th = self.thresholds
+        costly = (F.col("game_type") == "hard") & (F.coalesce("hard_fee", F.lit(0.0)) > th.abnormal_fee_floor)
+        return (self.abnormal.join(self.settled.filter(costly).select("id"), "id")
+                .groupBy("user_id").agg(F.countDistinct("match_id").alias("_abn"))
+                .select("user_id", (F.col("_abn") > th.min_abnormal_matches).alias("abnormal_score_diff")))
+
     @cached_property
     def decisions(self) -> DataFrame:
         return self._keep(risk.decide_withdrawals(self.risk_features(), self.thresholds))
