@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,7 +30,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words, or pairs of pieces, that a Python process remembers before it drops older ones.
-REMEMBERED = 750_000
+REMEMBERED = 500_000
+PAIR = 1 << 24
+# Seconds without a task after which a process gives the memory back to other work.
+IDLE_SECONDS = 2.0
 
 
 @dataclass(frozen=True)
@@ -94,10 +99,32 @@ class Encoder:
         alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("the model has pieces that span words")
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]")
+        unlike = "".join(map(re.escape, self._letters_beside_signs()))
+        letters, signs = f"[^\\W\\d_{unlike}]+", f"(?:(?![{SPACE}{alone}])[\\W\\d_{unlike}])+"
+        self.words = re.compile(f"{SPACE}*{letters}|{SPACE}*{signs}|{SPACE}+|[{alone}]")
         self.apart = _Remember(self._stay_apart)
         self.known = _Remember(lambda word: np.array(self._encode_word(word), "<i4").tobytes())
 
+    def forget(self) -> None:
+        """Drop all remembered words and pairs."""
+        for memory in (self.known, self.apart):
+            memory.clear()
+            memory.older = {}
+
+    def _letters_beside_signs(self) -> set[str]:
+        """Letters that pieces join with digits or signs, directly or through one another.
+
+        All other letters end where a sign begins, so words need not be told apart by their punctuation.
+        """
+        pieces = [p.strip(SPACE) for p in self.ids]
+        beside = {frozenset(pair) for piece in pieces for pair in zip(piece, piece[1:]) if pair[0] != pair[1]}
+        letters = {c for pair in beside for c in pair if re.fullmatch(r"[^\W\d_]", c)}
+        unlike: set[str] = set()
+        while found := {c for pair in beside for c in pair & letters if pair - letters} - unlike:
+            unlike |= found
+            letters -= found
+        return unlike
+
     def merge(self, text: str) -> list[str]:
         """Join neighbours into the best-scored piece, the leftmost first, until no join is a piece."""
         parts = list(text)
@@ -112,9 +139,13 @@ class Encoder:
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether two pieces, merged from their characters, come out as they are; -1 stands for no first piece."""
-        parts = [self.text_of[i] for i in pair if i >= 0]
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether two pieces, merged from their characters, come out as they are.
+
+        `pair` holds both ids in one number: (first + 1) * PAIR + second, where a first of -1 is no piece.
+        """
+        first, second = divmod(pair, PAIR)
+        parts = [self.text_of[i] for i in (first - 1, second) if i >= 0]
         return self.merge("".join(parts)) == parts
 
     def _encode_word(self, word: str) -> list[int]:
@@ -123,7 +154,7 @@ class Encoder:
         for end, (piece, length) in self.ends.iter(word):
             if last[end + 1] == -2:
                 before = last[end + 1 - length]
-                if before != -2 and apart[before, piece]:
+                if before != -2 and apart[(before + 1) * PAIR + piece]:
                     last[end + 1] = piece
         if -2 in last:
             return self._encode_with_bytes(word)
@@ -157,23 +188,40 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """One encoder for all tasks of a Python process."""
+def _shared_encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+_idle: list[threading.Timer] = []
+
+
+@contextmanager
+def encoder_for(vocabulary: Vocabulary) -> Iterator[Encoder]:
+    """One encoder for all tasks of a Python process; it forgets its words once no task follows another."""
+    while _idle:
+        _idle.pop().cancel()
+    encoder = _shared_encoder(vocabulary)
+    try:
+        yield encoder
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, encoder.forget)
+        timer.daemon = True
+        _idle.append(timer)
+        timer.start()
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace the text column by its piece ids; a missing or empty text has none.  Other columns stay."""
     others = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary)
-        for batch in batches:
-            found = [encoder.encode(t.as_py()) for t in batch.column(len(others))]
-            edges = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int32), *found])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))], names=[*others, ids])
+        with encoder_for(vocabulary) as encoder:
+            for batch in batches:
+                found = [encoder.encode(t.as_py()) for t in batch.column(len(others))]
+                edges = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
+                flat = np.concatenate([np.zeros(0, np.int32), *found])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))], names=[*others, ids])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in others], text)
     schema = rows.drop(text).withColumn(ids, F.array().cast("array<int>")).schema
@@ -185,10 +233,10 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
     others = [c for c in rows.columns if c != ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary)
-        for batch in batches:
-            texts = [encoder.decode(np.array(i.as_py() or [], np.int32)) for i in batch.column(len(others))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*others, text])
+        with encoder_for(vocabulary) as encoder:
+            for batch in batches:
+                texts = [encoder.decode(np.array(i.as_py() or [], np.int32)) for i in batch.column(len(others))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*others, text])
 
     rows = rows.select(*[F.col(f"`{c}`") for c in others], ids)
     return rows.mapInArrow(run, rows.drop(ids).withColumn(text, F.lit("")).schema)
@@ -201,18 +249,18 @@ def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_
     the decoded text in UTF-8), so that two corpora can be compared without storing their ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary)
-        names = [b"%d" % i for i in range(len(vocabulary.decoded))]
-        for batch in batches:
-            counts, ids_sha, text_sha = [], [], []
-            for value in batch.column(1):
-                ids = encoder.encode(value.as_py())
-                counts.append(len(ids))
-                ids_sha.append(hashlib.sha256(b",".join(map(names.__getitem__, ids.tolist()))).hexdigest())
-                text_sha.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
-                 pa.array(text_sha, pa.string())], names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+        with encoder_for(vocabulary) as encoder:
+            names = [b"%d" % i for i in range(len(vocabulary.decoded))]
+            for batch in batches:
+                counts, ids_sha, text_sha = [], [], []
+                for value in batch.column(1):
+                    ids = encoder.encode(value.as_py())
+                    counts.append(len(ids))
+                    ids_sha.append(hashlib.sha256(b",".join(map(names.__getitem__, ids.tolist()))).hexdigest())
+                    text_sha.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
+                     pa.array(text_sha, pa.string())], names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
