@@ -4,8 +4,8 @@ A page is read as one sequence of words and tags.  Words score above zero,
 tags below, each kind by how much more often it stands inside than outside the
 content of labelled pages: pages whose author marked the content with an
 `article` or `main` element.  The stretch with the highest sum is found in one
-pass, and what is marked as something else inside it (notices, adverts, forms,
-comments, ...) is left out.
+pass.  What is marked as something else (notices, adverts, forms, comments, ...)
+has no part in the sum and is left out of the text, so it never parts an article.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,10 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr", "img"}
 CONTENT = ("article", "main")
+# Outside marked content, a block of so many links and no other words is likely a menu.
+BLOCKS, LISTS, LEAST_LINKS = ("div", "section", "table"), ("ul", "ol"), 3
+# The most that a tag costs, as a part of a word.
+TAG_COST = 0.05
 # Words in class, id or role attributes that mark something other than the article.
 MARKED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|nav\w*|"
@@ -43,87 +48,134 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>" + "|".join(RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 
-Token = tuple[str, str, bool]
-
-
-def tokens(page: str) -> Iterator[Token]:
-    """(kind, text, aside) of each stretch of text, kind `text`, and of each tag, kind `<name>` or `</name>`.
-
-    `aside` tells whether the token lies in something other than an article.
-    """
-    at, stack, aside = 0, [], 0
-    for found in MARKUP.finditer(page):
-        if found.start() > at:
-            yield "text", page[at: found.start()], aside > 0
-        at = found.end()
-        name = (found["name"] or "").lower()
+# How a token counts: as text, as part of a block of links (neither for nor against), or as no part of the article.
+TEXT, LINKS, APART = range(3)
+Token = tuple[str, str, int]
+
+
+@dataclass
+class Element:
+    """An element, with its first token and the one after its last."""
+
+    name: str
+    begin: int
+    marked: bool
+    in_content: bool
+    parent: str
+    end: int = 0
+
+
+def _parse(page: str) -> tuple[list[tuple[str, str]], list[Element], list[int], list[int], list[int]]:
+    """(kind, text) of each token, all elements, and running counts of words, words in links and links."""
+    found: list[tuple[str, str]] = []
+    elements: list[Element] = []
+    stack: list[Element] = []
+    words, linked, links = [0], [0], [0]
+    at, in_link = 0, False
+
+    def add(kind: str, text: str = "") -> None:
+        count = len(text.split())
+        found.append((kind, text))
+        words.append(words[-1] + count)
+        linked.append(linked[-1] + count * in_link)
+        links.append(links[-1] + (kind == "<a>"))
+
+    for markup in MARKUP.finditer(page):
+        if markup.start() > at:
+            add("text", page[at: markup.start()])
+        at = markup.end()
+        name = (markup["name"] or "").lower()
         if not name:
             continue
-        if found["end"]:
-            if any(open_name == name for open_name, _ in stack):
+        if name == "a" or name not in INLINE:
+            in_link = name == "a" and not markup["end"]
+        if markup["end"]:
+            if any(element.name == name for element in stack):
                 # Elements that were left open end with the one around them.
                 while True:
-                    open_name, counted = stack.pop()
-                    aside -= counted
-                    if open_name == name:
+                    element = stack.pop()
+                    element.end = len(found)
+                    if element.name == name:
                         break
-            yield f"</{name}>", "", aside > 0
+            add(f"</{name}>")
             continue
-        marks = " ".join(v.strip("\"'") for v in ATTRIBUTE.findall(found["rest"]))
-        inside_content = any(open_name in CONTENT for open_name, _ in stack)
-        apart = (name in ASIDE or name == "header" and not inside_content or bool(MARKED_ASIDE.search(marks))
-                 or bool(HIDDEN.search(found["rest"]))) and name not in ("html", "body", *CONTENT)
-        if name not in VOID and not found["rest"].endswith("/"):
-            stack.append((name, int(apart)))
-            aside += apart
-        yield f"<{name}>", "", aside > 0
+        if name not in VOID and not markup["rest"].endswith("/"):
+            marks = " ".join(v.strip("\"'") for v in ATTRIBUTE.findall(markup["rest"]))
+            inside_content = any(element.name in CONTENT for element in stack)
+            marked = (name in ASIDE or name == "header" and not inside_content or bool(MARKED_ASIDE.search(marks))
+                      or bool(HIDDEN.search(markup["rest"]))) and name not in ("html", "body", *CONTENT)
+            stack.append(Element(name, len(found), marked, inside_content, stack[-1].name if stack else "body"))
+            elements.append(stack[-1])
+        add(f"<{name}>")
     if at < len(page):
-        yield "text", page[at:], aside > 0
+        add("text", page[at:])
+    for element in stack:
+        element.end = len(found)
+    return found, elements, words, linked, links
+
+
+def tokens(page: str) -> list[Token]:
+    """(kind, text, how it counts) of each stretch of text, kind `text`, and of each tag, kind `<name>` or `</name>`."""
+    found, elements, words, linked, links = _parse(page)
+    counts = [TEXT] * len(found)
+    for e in elements:
+        # A list among paragraphs belongs to them, even if it holds links only.
+        alone = e.name in BLOCKS or e.name in LISTS and e.parent == "body"
+        if (alone and not e.in_content and links[e.end] - links[e.begin] >= LEAST_LINKS
+                and linked[e.end] - linked[e.begin] == words[e.end] - words[e.begin]):
+            counts[e.begin: e.end] = [LINKS] * (e.end - e.begin)
+    for e in elements:
+        if e.marked:
+            counts[e.begin: e.end] = [APART] * (e.end - e.begin)
+    return [(kind, text, count) for (kind, text), count in zip(found, counts, strict=True)]
 
 
 def _kinds(page: str) -> Iterator[tuple[str, int, bool]]:
-    """(kind, how many, inside the marked content) of the tokens of a labelled page."""
+    """(kind, how many, inside the marked content) of the tokens of a labelled page that count."""
     depth = 0
-    for kind, text, aside in tokens(page):
+    for kind, text, counted in tokens(page):
         if kind in ("</article>", "</main>"):
             depth -= 1
-        yield ("aside" if aside else "word") if kind == "text" else kind, len(text.split()) if text else 1, depth > 0
+        if counted == TEXT:
+            yield "word" if kind == "text" else kind, len(text.split()) if text else 1, depth > 0
         if kind in ("<article>", "<main>"):
             depth += 1
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Score of a word, of a word in something marked as no article, and of each kind of tag.
+    """Score of a word and of each kind of tag.
 
-    The scores are logarithms of odds; words stay above zero, all else below.
+    The scores are logarithms of odds; words stay above zero, tags below, but no tag costs more than a
+    small part of a word: what labelled pages lack inside their content may still stand in other articles.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
         for kind, count, within in _kinds(page):
             (inside if within else outside)[kind] += count
-    kinds = set(inside) | set(outside) | {"word", "aside", "other"}
+    kinds = set(inside) | set(outside) | {"word", "other"}
     total_in, total_out = sum(inside.values()) + len(kinds), sum(outside.values()) + len(kinds)
     odds = {k: math.log((inside[k] + 1) / total_in) - math.log((outside[k] + 1) / total_out) for k in kinds}
-    return {k: max(v, 0.25) if k == "word" else min(v, -1.0 if k == "aside" else -0.05) for k, v in odds.items()}
+    word = max(odds.pop("word"), 0.25)
+    return {"word": word} | {k: max(min(v, -0.05), -word * TAG_COST) for k, v in odds.items()}
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
     """The main text: white space inside a block becomes one space, and blocks are joined by one space."""
-    sequence = list(tokens(page or ""))
+    sequence = tokens(page or "")
     best, begin, end = 0.0, 0, 0
     total, start = 0.0, 0
     other = weights["other"]
-    for at, (kind, text, aside) in enumerate(sequence):
-        total += (weights["aside" if aside else "word"] * len(text.split()) if kind == "text"
-                  else weights.get(kind, other))
+    for at, (kind, text, counted) in enumerate(sequence):
+        if counted == TEXT:
+            total += weights["word"] * len(text.split()) if kind == "text" else weights.get(kind, other)
         if total <= 0:
             total, start = 0.0, at + 1
         elif total > best:
             best, begin, end = total, start, at + 1
     parts = []
-    for kind, text, aside in sequence[begin:end]:
+    for kind, text, counted in sequence[begin:end]:
         if kind == "text":
-            parts.append("" if aside else text)
+            parts.append("" if counted == APART else text)
         elif kind.strip("</>") not in INLINE:
             parts.append(" ")
     return " ".join(html.unescape("".join(parts)).split())

@@ -27,6 +27,23 @@ def test_the_article_alone_is_left(weights):
     assert extract(AROUND.format("div", ARTICLE), weights) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_nothing_inside_an_article_parts_it(weights, tag):
+    """Opening and closing words are fewer than those of the advert, form and links between them."""
+    between = ('<div class="ad">' + "buy this now " * 20 + "</div><form>" + "your mail " * 20 + "</form>"
+               "<figure><picture><source><source><img></picture></figure>")
+    links = "<ul>" + "".join(f"<li><a href=x>{word}</a></li>" for word in "alpha beta gamma delta".split()) + "</ul>"
+    article = f"<h1>Headline</h1>{between}<p>Opening words.</p>{links}{between}<p>The end.</p>{links}"
+    assert extract(AROUND.format(tag, article), weights) == (
+        "Headline Opening words. alpha beta gamma delta The end. alpha beta gamma delta")
+
+
+def test_menus_without_a_mark_stay_outside(weights):
+    menu = "<ul>" + "<li><a href=x>Some other page</a></li>" * 5 + "</ul>"
+    page = f"<body>{menu}<div>{menu}</div><div><p>The text of the page.</p></div><div>{menu}</div></body>"
+    assert extract(page, weights) == "The text of the page."
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("just text", "just text"), ("<p>", ""), ("<p>x<!-- y", "x"), ("<script>never closed", ""),
     ("<p>a</i></p></div><p>b", "a b"), ("<nav>menu only</nav>", ""), ("1 < 2 &lt; 3", "1 < 2 < 3")])
