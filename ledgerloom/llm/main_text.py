@@ -34,13 +34,17 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 CONTENT = ("article", "main")
 # Outside marked content, a block of so many links and no other words is likely a menu.
 BLOCKS, LISTS, LEAST_LINKS = ("div", "section", "table"), ("ul", "ol"), 3
+# Something marked as no article is one nevertheless if it has so many times the words that stand outside all marks.
+WRAPPED = 10
 # The most that a tag costs, as a part of a word.
 TAG_COST = 0.05
-# Words in class, id or role attributes that mark something other than the article.
+# Words in class, id or role attributes that mark something other than the article; `has-sidebar` is none.
 MARKED_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|nav\w*|"
+    r"(?<!\bwith)(?<!\bhas)(?<!\bno)(?:^|[\s_-])(?:"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|nav\w*|"
     r"newsletter|notice|overlay|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|site-header|"
     r"skip-link|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+MARKED_COMMENT = re.compile(r"(?:^|\s)(?:comment|repl(?:y|ies)\b)", re.I)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|"""
                     r"""style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
@@ -60,9 +64,11 @@ class Element:
     name: str
     begin: int
     marked: bool
+    comment: bool
     in_content: bool
     parent: str
     end: int = 0
+    closed: bool = False
 
 
 def _parse(page: str) -> tuple[list[tuple[str, str]], list[Element], list[int], list[int], list[int]]:
@@ -96,6 +102,7 @@ def _parse(page: str) -> tuple[list[tuple[str, str]], list[Element], list[int],
                     element = stack.pop()
                     element.end = len(found)
                     if element.name == name:
+                        element.closed = True
                         break
             add(f"</{name}>")
             continue
@@ -104,7 +111,8 @@ def _parse(page: str) -> tuple[list[tuple[str, str]], list[Element], list[int],
             inside_content = any(element.name in CONTENT for element in stack)
             marked = (name in ASIDE or name == "header" and not inside_content or bool(MARKED_ASIDE.search(marks))
                       or bool(HIDDEN.search(markup["rest"]))) and name not in ("html", "body", *CONTENT)
-            stack.append(Element(name, len(found), marked, inside_content, stack[-1].name if stack else "body"))
+            stack.append(Element(name, len(found), marked, bool(MARKED_COMMENT.search(marks)), inside_content,
+                                 stack[-1].name if stack else "body"))
             elements.append(stack[-1])
         add(f"<{name}>")
     if at < len(page):
@@ -114,6 +122,32 @@ def _parse(page: str) -> tuple[list[tuple[str, str]], list[Element], list[int],
     return found, elements, words, linked, links
 
 
+def _unmark_wrappers(found: list[tuple[str, str]], elements: list[Element], words: list[int]) -> None:
+    """Take the mark from elements that hold the page's text, and end those that were left open at the next block."""
+    def size(e: Element) -> int:
+        return words[e.end] - words[e.begin]
+
+    for e in elements:
+        if e.marked and not e.closed:
+            e.end = next((i for i in range(e.begin + 1, e.end) if found[i][0].startswith("<")
+                          and found[i][0][1] != "/" and found[i][0][1:-1] not in INLINE | VOID), e.end)
+    headline = max((e for e in elements if e.name == "h1" and size(e)), key=lambda e: (e.in_content, size(e)), default=None)
+    for e in elements:
+        if not e.marked or e.name in ASIDE and e.name != "form":
+            continue
+        if headline and e.begin < headline.begin < e.end:
+            e.marked = False
+        elif 2 * size(e) > words[-1] and not e.comment:
+            # A long notice also holds most words of a page with a short article; a wrapper leaves hardly any outside.
+            unmarked, at = 0, 0
+            for other in elements:
+                if other.marked and other.end > at:
+                    unmarked += words[max(at, other.begin)] - words[at]
+                    at = other.end
+            unmarked += words[-1] - words[at]
+            e.marked = e.name != "form" and size(e) < WRAPPED * unmarked
+
+
 def tokens(page: str) -> list[Token]:
     """(kind, text, how it counts) of each stretch of text, kind `text`, and of each tag, kind `<name>` or `</name>`."""
     found, elements, words, linked, links = _parse(page)
@@ -124,9 +158,19 @@ def tokens(page: str) -> list[Token]:
         if (alone and not e.in_content and links[e.end] - links[e.begin] >= LEAST_LINKS
                 and linked[e.end] - linked[e.begin] == words[e.end] - words[e.begin]):
             counts[e.begin: e.end] = [LINKS] * (e.end - e.begin)
+    if any(e.marked for e in elements):
+        _unmark_wrappers(found, elements, words)
+    # Marked content is no part of what it stands in, unless it is a comment or a teaser beside a longer article.
+    contents = [e for e in elements if e.name in CONTENT and not e.in_content and not e.comment]
+    longest = max((words[e.end] - words[e.begin] for e in contents), default=0)
+    opens = {e.begin for e in contents if 2 * (words[e.end] - words[e.begin]) >= longest}
+    inside_apart = 0
     for e in elements:
         if e.marked:
             counts[e.begin: e.end] = [APART] * (e.end - e.begin)
+            inside_apart = max(inside_apart, e.end)
+        elif e.begin in opens and e.begin < inside_apart:
+            counts[e.begin: e.end] = [TEXT] * (e.end - e.begin)
     return [(kind, text, count) for (kind, text), count in zip(found, counts, strict=True)]
 
 

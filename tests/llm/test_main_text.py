@@ -44,6 +44,27 @@ def test_menus_without_a_mark_stay_outside(weights):
     assert extract(page, weights) == "The text of the page."
 
 
+@pytest.mark.parametrize("page", [
+    "<form><nav>Menu</nav><h1>Title</h1><p>All of the text.</p></form>",
+    "<h1>Title</h1><form><nav>Menu</nav><p>All of the text.</p></form>",
+    '<div class="with-sidebar"><h1>Title</h1><p>All of the text.</p><div class="sidebar">More</div></div>',
+    '<div class="widget"><article><h1>Title</h1><p>All of the text.</p></article></div>',
+    '<aside>Read also<main>Title<p>All of the text.</main>Read also</aside>',
+    "<article><h1>Title</h1><form><input><p>All of the text.</p></article>",
+    '<h1>Title</h1><p class="notice">We use cookies<p>All of the text.</p>',
+    "<head><title>T</title><body><h1>Title</h1><p>All of the text.</p>"])
+def test_what_holds_the_article_is_no_aside(weights, page):
+    assert extract(page, weights) == "Title All of the text."
+
+
+def test_long_comments_and_teasers_stay_outside(weights):
+    comments = '<div class="comments"><article class="comment-body">' + "I think so too. " * 50 + "</article></div>"
+    teasers = '<div class="related"><article>Read this</article><article>Or that</article></div>'
+    text = "The text of the page has some more words than a teaser."
+    assert extract(f"<h1>Title</h1><p>{text}</p>{comments}", weights) == f"Title {text}"
+    assert extract(f"<article><h1>Title</h1><p>{text}</p></article>{teasers}{comments}", weights) == f"Title {text}"
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("just text", "just text"), ("<p>", ""), ("<p>x<!-- y", "x"), ("<script>never closed", ""),
     ("<p>a</i></p></div><p>b", "a b"), ("<nav>menu only</nav>", ""), ("1 < 2 &lt; 3", "1 < 2 < 3")])
