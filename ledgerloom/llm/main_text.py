@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 2000
 
 # Elements whose content is no text, is no part of an article, and is void.
-RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas")
+RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "canvas",
+       "annotation-xml", "annotation")
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr", "img"}
+          "tt", "u", "var", "wbr", "img", "svg"}
 CONTENT = ("article", "main")
 # Outside marked content, a block of so many links and no other words is likely a menu.
 BLOCKS, LISTS, LEAST_LINKS = ("div", "section", "table"), ("ul", "ol"), 3
@@ -49,7 +50,9 @@ ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|"""
                     r"""style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>" + "|".join(RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
+    # A drawing may close itself and then has no end tag.
+    r"<!--.*?(?:-->|$)|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>)"
+    r"(?P<raw>" + "|".join(RAW) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 
 # How a token counts: as text, as part of a block of links (neither for nor against), or as no part of the article.

@@ -67,7 +67,10 @@ def test_long_comments_and_teasers_stay_outside(weights):
 
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("just text", "just text"), ("<p>", ""), ("<p>x<!-- y", "x"), ("<script>never closed", ""),
-    ("<p>a</i></p></div><p>b", "a b"), ("<nav>menu only</nav>", ""), ("1 < 2 &lt; 3", "1 < 2 < 3")])
+    ("<p>a</i></p></div><p>b", "a b"), ("<nav>menu only</nav>", ""), ("1 < 2 &lt; 3", "1 < 2 < 3"),
+    ('<p>a<svg class="x" href="a>b"/>b</p><p>c<svg><text>no</text></svg>d</p>', "ab cd"), ("<p>a<math/>b</p>", "a b"),
+    ("<p>As <math><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac12</annotation></semantics></math> is</p>",
+     "As 1 2 is")])
 def test_odd_pages(weights, page, text):
     assert extract(page, weights) == text
 
