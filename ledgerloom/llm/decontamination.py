@@ -1,11 +1,11 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
-
-Every run of four words of a benchmark item that chance would hardly bring
-about in a corpus of this size is a seed; how often chance would do so follows
-from the corpus's own word counts, so a passage that leaked into very many
-documents keeps its seeds.  Where a document has a seed, the passage around it
-is aligned with the item word by word (Smith-Waterman), which scores edited
-and paraphrased copies as well as exact ones.
+"""Benchmark decontamination: n-gram seeds, then local alignment.
+
+Every run of four words of a benchmark item is a seed, however common its
+words, so what is found in a document does not depend on the rest of the
+corpus.  Where a document has a seed, the passage around it is aligned with the
+item word by word (Smith-Waterman), which scores edited and paraphrased copies
+as well as exact ones.  Passages that hold too few of the item's words to reach
+the least score are passed over; most hits of common runs end there.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.wordcodes import PUNCTUATION, pieces, run_codes
 
 SEED_WORDS = 4
-# A run of words is a seed if chance brings it about less often than this in the whole corpus.
-CHANCE = 0.01
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The least alignment score of a leak, as a share of the item's score with itself.
 LEAST_SCORE = 0.5
@@ -67,40 +65,16 @@ def _word_codes(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def _word_shares(docs: DataFrame, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """The share that each word of a sorted vocabulary has in all documents, and the number of all words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(vocabulary), np.int64), 0
-        for batch in batches:
-            for _, words in pieces(batch.column(0), lower=True, separators=PUNCTUATION):
-                at = np.minimum(np.searchsorted(vocabulary, words.codes), len(vocabulary) - 1)
-                counts += np.bincount(at[vocabulary[at] == words.codes], minlength=len(vocabulary))
-                total += len(words.codes)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *seen]), pa.array([total, *counts[seen]])], names=["word", "n"])
-
-    rows = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = dict(zip(rows["word"], rows["n"], strict=True))
-    total = int(counts.get(-1, 0))
-    return np.array([counts.get(i, 0) for i in range(len(vocabulary))]) / max(1, total), total
-
-
-def find_seeds(docs: DataFrame, text: str, ids: list, texts: list[str | None]) -> Seeds:
-    """The rare runs of words of each item; all its runs if none is rare, the whole item if it is shorter."""
+def find_seeds(ids: list, texts: list[str | None]) -> Seeds:
+    """All runs of words of each item; the whole item if it is shorter."""
     items = _word_codes(texts)
-    vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *items]))
-    shares, total = _word_shares(docs, text, vocabulary)
     codes, owner, position = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i, words in enumerate(items):
-        size = min(SEED_WORDS, len(words))
-        if not size:
-            continue
-        share = shares[np.searchsorted(vocabulary, words)]
-        chance = total * np.prod([share[k: len(share) - size + 1 + k] for k in range(size)], axis=0)
-        at = np.flatnonzero(chance < CHANCE) if (chance < CHANCE).any() else np.arange(len(chance))
-        codes.append(run_codes(words, size)[at])
-        owner.append(np.full(len(at), i))
-        position.append(at)
+        if len(words):
+            runs = run_codes(words, min(SEED_WORDS, len(words)))
+            codes.append(runs)
+            owner.append(np.full(len(runs), i))
+            position.append(np.arange(len(runs)))
     found = np.concatenate(codes)
     order = np.argsort(found, kind="stable")
     return Seeds(found[order], np.concatenate(owner)[order], np.concatenate(position)[order], items, ids)
@@ -150,6 +124,9 @@ def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: floa
                         margin = len(wanted) // 2 + 1
                         begin = max(first, low - margin)
                         passage = words.codes[begin: min(last, high + len(wanted) + margin)]
+                        # No alignment matches more of the item's words than the passage holds.
+                        if np.isin(wanted, passage).mean() < least_score:
+                            continue
                         score, end = align(passage, wanted)
                         if score > best[0]:
                             back = align(passage[:end][::-1], wanted[::-1])[1]
@@ -184,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     for block in range(blocks):
         rows = (benchmark.filter(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == block)
                 .select(item, item_text).collect())
-        seeds = find_seeds(docs, text, [r[0] for r in rows], [r[1] for r in rows])
+        seeds = find_seeds([r[0] for r in rows], [r[1] for r in rows])
         found.append(_leaks(docs, key, text, seeds, least_score, benchmark.schema[item].dataType.simpleString()))
     return reduce(DataFrame.unionByName, found)
 

@@ -54,6 +54,17 @@ def test_copies_are_found_and_clean_texts_left_alone(leaks_and_docs):
     assert {r.doc_id for r in without_leaks(docs, leaks).collect()} == {0, 4}
 
 
+def test_edited_copies_are_found_by_common_runs_in_large_corpora(spark):
+    rng = random.Random(3)
+    common = [f"common{i}" for i in range(40)]
+    item = [f"rare{i}" if i % 6 == 5 else rng.choice(common) for i in range(36)]
+    edited = ["changed" if w.startswith("rare") else w for w in item]
+    docs = [(i, " ".join(rng.choices(common, k=400))) for i in range(100)] + [(100, " ".join(edited))]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [r.doc_id for r in leaks.collect()] == [100]
+
+
 def test_odd_rows(leaks_and_docs, odd_documents, no_documents):
     benchmark = leaks_and_docs[2]
     assert find_leaks(odd_documents, benchmark).count() == 0 and find_leaks(no_documents, benchmark).count() == 0
