@@ -25,6 +25,8 @@ SEED_WORDS = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The least alignment score of a leak, as a share of the item's score with itself.
 LEAST_SCORE = 0.5
+# An alignment that scores like so many unbroken words is a leak whatever its share of the item.
+LEAST_WORDS = 50
 # Benchmark text that one pass over the documents looks for; larger benchmarks take several passes.
 BLOCK_BYTES = 1 << 24
 
@@ -88,7 +90,8 @@ def _passages(starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         yield int(part[0]), int(part[-1])
 
 
-def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: float, id_type: str) -> DataFrame:
+def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: float, least_words: int,
+           id_type: str) -> DataFrame:
     # One bit for each beginning of a code passes over nearly all other words at once.
     possible = np.zeros(1 << 20, bool)
     possible[(seeds.codes >> np.uint64(44)).astype(np.int64)] = True
@@ -119,20 +122,21 @@ def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: floa
                 for group in np.split(order, np.flatnonzero(np.diff(pair)) + 1) if len(order) else ():
                     i, t = int(item[group[0]]), int(text_of[group[0]])
                     wanted, first, last = seeds.items[i], int(words.first[t]), int(words.first[t + 1])
+                    least = min(least_score, least_words / len(wanted))
                     best = (0, 0, 0)
                     for low, high in _passages(start[group], len(wanted)):
                         margin = len(wanted) // 2 + 1
                         begin = max(first, low - margin)
                         passage = words.codes[begin: min(last, high + len(wanted) + margin)]
                         # No alignment matches more of the item's words than the passage holds.
-                        if np.isin(wanted, passage).mean() < least_score:
+                        if np.isin(wanted, passage).mean() < least:
                             continue
                         score, end = align(passage, wanted)
                         if score > best[0]:
                             back = align(passage[:end][::-1], wanted[::-1])[1]
                             best = (score, begin - first + end - back, begin - first + end)
                     share = best[0] / (MATCH * len(wanted))
-                    if share >= least_score:
+                    if share >= least:
                         rows.append((at + t, seeds.ids[i], share, best[1], best[2]))
             row, *columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -147,11 +151,13 @@ def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: floa
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-               item: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
+               item: str = "item_id", item_text: str = "text", least_score: float = LEAST_SCORE,
+               least_words: int = LEAST_WORDS) -> DataFrame:
     """One row for each document and benchmark item that it holds a copy of, exact or edited.
 
-    Columns: the key, item_id, score (share of the item's best possible alignment score, from
-    `least_score` to 1), and the passage's first word and the word after its last, counted from 0.
+    Part of an item is a copy if it scores at least `least_score`, or as much as `least_words` unbroken
+    words.  Columns: the key, item_id, score (share of the item's best possible alignment score), and
+    the passage's first word and the word after its last, counted from 0.
     Letter case (A-Z) and punctuation play no part.  Missing and empty texts match nothing; repeated
     documents and items give a row each.
     """
@@ -162,7 +168,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         rows = (benchmark.filter(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == block)
                 .select(item, item_text).collect())
         seeds = find_seeds([r[0] for r in rows], [r[1] for r in rows])
-        found.append(_leaks(docs, key, text, seeds, least_score, benchmark.schema[item].dataType.simpleString()))
+        found.append(_leaks(docs, key, text, seeds, least_score, least_words,
+                            benchmark.schema[item].dataType.simpleString()))
     return reduce(DataFrame.unionByName, found)
 
 

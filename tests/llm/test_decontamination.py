@@ -65,6 +65,15 @@ def test_edited_copies_are_found_by_common_runs_in_large_corpora(spark):
     assert [r.doc_id for r in leaks.collect()] == [100]
 
 
+def test_long_passages_of_longer_items_are_found(spark):
+    item = [f"item{i}" for i in range(300)]
+    other = [f"other{i}" for i in range(100)]
+    docs = [(0, " ".join(other + item[120:180] + other)), (1, " ".join(other + item[120:150] + other))]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.score, r.first_word, r.end_word) for r in leaks.collect()] == [(0, 0.2, 100, 160)]
+
+
 def test_odd_rows(leaks_and_docs, odd_documents, no_documents):
     benchmark = leaks_and_docs[2]
     assert find_leaks(odd_documents, benchmark).count() == 0 and find_leaks(no_documents, benchmark).count() == 0
