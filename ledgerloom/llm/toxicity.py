@@ -6,11 +6,11 @@ each, so `idxiot` still resembles `idiot`.  Other characters inside a word
 (`i.d.i.o.t`) and blanks between single letters (`i d i o t`) are passed over.
 
 The kernel is evaluated against a few landmark words only (Nyström), which
-makes the machine linear.  It learns from the sentences of labelled documents:
-every word of a sentence is an example with its document's label, so words of
-clean documents hold down what toxic and clean documents have in common.  A
-text is as toxic as its two most toxic words, and a logistic curve turns their
-margins into a score.
+makes the machine linear.  It learns from the most frequent distinct words of
+labelled documents: each is an example with its document's label, so words of
+clean documents hold down what toxic and clean documents have in common.
+Insults made of several harmless words are not learned.  A text is as toxic as
+its two most toxic words, and a logistic curve turns their margins into a score.
 
 Because the kernel is a sum over subsequences, landmarks and their weights fold
 into one weight for each four letters, and scoring needs no landmark.
@@ -193,7 +193,7 @@ def _landmarks(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, count:
 
 def learn_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landmarks: int = LANDMARKS,
                 cost: float = 1.0) -> Model:
-    """Fit the machine to distinct words, each in so many toxic and so many clean sentences."""
+    """Fit the machine to distinct words, each in so many toxic and so many clean documents."""
     spelled = spell(words)
     marks = spell([words[i] for i in _landmarks(words, toxic, clean, landmarks)])
     similar = kernel(marks, marks).astype(float)
