@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,8 +108,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each piece the bits of its codes, set for codes of several pieces; other rows go on unchanged."""
     asked: list[tuple[int, int, np.ndarray]] = []
     for batch in batches:
-        codes = pa.compute.equal(pa.compute.list_value_length(batch.column(2)), 1)
-        yield batch.filter(pa.compute.invert(codes))
+        codes = pc.equal(pc.list_value_length(batch.column(2)), 1)
+        yield batch.filter(pc.invert(codes))
         mine = batch.filter(codes)
         asked += [(task, piece, np.frombuffer(part[0], np.uint64)) for task, piece, part in zip(
             *(mine.column(c).to_pylist() for c in range(3)), strict=True)]
