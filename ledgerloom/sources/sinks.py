@@ -8,6 +8,7 @@ that stops half-way leaves the previous state readable and can be re-run.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -34,6 +35,12 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The stable state folder of `job` over the source folder `root`."""
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{state_root(spark).rstrip('/')}/{job}/{tag}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whatever file system the path names."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -105,6 +112,35 @@ class VersionedTable:
         return self.spark.read.parquet(target)
 
 
+class DayTable:
+    """A Parquet table partitioned by `parts`, the last of them a day, whose partitions are replaced whole.
+
+    Files of other partitions stay as they are.  A replacement that stops half-way leaves each partition
+    either old or new, and is simply run again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, parts: tuple[str, ...] = ("day",)):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.parts = list(parts)
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.location)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.location).filter("_row").drop("_row")
+
+    def replace(self, rows: DataFrame, partitions: DataFrame) -> None:
+        """Let the listed partitions hold just `rows`, which must all belong to them and not come from this table.
+
+        Each partition also gets a row of its own, so that one that is left without rows is replaced, too.
+        """
+        marks = partitions.select(*self.parts).distinct().withColumn("_row", F.lit(False))
+        (rows.withColumn("_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+         .hint("rebalance", *self.parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.parts).parquet(self.location))
+
+
 def one_row_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the last row of each key by `order` (a total order makes the pick deterministic)."""
     w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerloom.sources.sinks import is_file
+
 SOURCE_TABLES = (
     "tenant_apps", "game_rooms", "players", "player_idents", "game_plays",
     "money_ledger", "wallet_payments", "device_events", "fx_quotes",
@@ -50,6 +52,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A table's part files, or its only file, as a stream that offers each file once."""
+    reader = spark.readStream.schema(schema)
+    if is_file(spark, path):
+        path, name = os.path.split(path)
+        reader = reader.option("pathGlobFilter", name)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 class Tables:
     """Lazy accessor for the source tables of one folder: `Tables(spark, root).game_plays`."""
 

@@ -18,8 +18,6 @@ that stops half-way is replayed and rewrites the same state.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,8 @@ from pyspark.sql import types as T
 from ledgerloom.functions.columns import currency_match
 from ledgerloom.operators import ledger
 from ledgerloom.operators.windows import null_safe_join
-from ledgerloom.sources.sinks import VersionedTable, is_file
+from ledgerloom.sources.sinks import VersionedTable
+from ledgerloom.sources.tables import stream_table
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -76,13 +75,8 @@ class BalanceStream:
 
         `ledger_path` is the table's folder of part files, or its only file.
         """
-        reader = self.spark.readStream.schema(LEDGER_SCHEMA)
-        if is_file(self.spark, ledger_path):
-            ledger_path, name = os.path.split(ledger_path)
-            reader = reader.option("pathGlobFilter", name)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        query = (reader.parquet(ledger_path).writeStream
+        rows = stream_table(self.spark, ledger_path, LEDGER_SCHEMA, files_per_batch)
+        query = (rows.writeStream
                  .foreachBatch(self.apply_batch)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)

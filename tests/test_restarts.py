@@ -122,3 +122,27 @@ def test_a_play_that_moved_to_another_match_stays_there(spark, tables_small):
     whole = marts.play_rollup(gameplay.play_facts(current.current_plays(every), grid))
     key = ["grain", "bucket", "user_id", "room_id", "payout_status", "usergames_played"]
     assert rows_of(mart.select(*key)) == rows_of(whole.select(*key))
+
+
+def test_a_small_batch_leaves_other_days_as_they_were(spark, tables_small, tmp_path):
+    tables = Tables(spark, tables_small)
+    grid = rate_grid(tables).cache()
+    late = tables.game_plays.groupBy("match_id").agg(F.max("created_at").alias("at"), F.max("id").alias("id"),
+                                                     F.count_distinct(F.to_date("created_at")).alias("days")).filter("days = 1")
+    one = late.orderBy(F.desc("at"), "match_id").first()
+    is_late = F.col("id") == one.id
+    job = PlayMartRefresh(spark, str(tmp_path), lookback=dt.timedelta(0))
+    job.run(tables.game_plays.filter(~is_late), grid, loaded_at=T0)
+
+    def files():
+        return {f"{p.parts[-3]}/{p.parts[-2]}": p.name for p in tmp_path.glob("play_*/day=*/*.parquet")}
+
+    before = files()
+    newest = F.when(is_late, F.lit(dt.datetime(2025, 1, 1))).otherwise(F.col("updated_at")).cast("timestamp_ntz")
+    mart = job.run(tables.game_plays.withColumn("updated_at", newest), grid, loaded_at=T0 + dt.timedelta(days=5))
+    after = files()
+    day = f"day={one.at.date()}"
+    assert {k for k in after if after[k] != before.get(k)} == {f"play_facts/{day}", f"play_marts/{day}"}
+    whole = marts.play_rollup(gameplay.play_facts(current.current_plays(tables.game_plays), grid))
+    key = ["grain", "bucket", "user_id", "room_id", "payout_status", "usergames_played"]
+    assert rows_of(mart.select(*key)) == rows_of(whole.select(*key))
