@@ -2,16 +2,20 @@
 
 `IncrementalLanding` runs one entity's landing cycle against a state folder:
 
-1. read the current source rows of every key that has rows past the stored
-   cursor, that has a late row behind it, or that is quarantined (retries);
+1. read the current source rows of every key that has new rows, that is
+   quarantined (retries), or whose user, wallet or room has changed since the
+   last cycle, as that may change the verdict on an accepted row, too;
 2. label the batch with the entity's validation rules;
-3. rewrite the accepted table (batch keys replaced, accepted rows added) and
-   the quarantine table (batch keys replaced, failures added);
-4. advance the cursor last, never backwards.
-
-Each table is a `VersionedTable`, so a run that stops half-way leaves the
-previous state live and simply runs again.  `landed` states what repeated
-runs converge to, from one full read of the feed.
+3. replace the batch's keys in the accepted and the quarantine table, writing
+   only the days that lose or gain a row;
+4. note down the parents' state and the feed's position last.
+
+`land` finds new rows by the files that arrived, however old the rows are, and
+reads nothing if there are none.  `run` takes any rows as the feed and finds
+new ones by their change time; late rows behind that cursor are then found by
+comparing the feed with what has landed.  A cycle that stops half-way simply
+runs again.  `landed` states what repeated cycles converge to, from one full
+read of the feed.
 """
 
 from __future__ import annotations
@@ -25,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import codes
-from ledgerloom.operators import current, fx, quality
+from ledgerloom.operators import fx, quality
 from ledgerloom.plans.common import AS_OF
-from ledgerloom.sources.sinks import VersionedTable, append_new_versions, new_job_folder
-from ledgerloom.sources.tables import SOURCE_TABLES, Tables
+from ledgerloom.sources.arrivals import FileLog
+from ledgerloom.sources.sinks import DayTable, VersionedTable, append_new_versions, new_job_folder
+from ledgerloom.sources.tables import SOURCE_TABLES, Tables, table_path
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,9 @@ class EntitySpec:
     siblings: tuple[str, ...] | None = None
     # columns that landing fills in, which therefore can't tell a late row
     filled: tuple[str, ...] = ()
+    # the tables that the rules look up, and for each column that leads there the state of what it names
+    lookups: tuple[str, ...] = ()
+    parents: tuple[tuple[str, Callable[[Tables], DataFrame]], ...] = ()
 
 
 def _plays(batch: DataFrame, t: Tables) -> DataFrame:
@@ -72,16 +80,42 @@ def _payments(batch: DataFrame, t: Tables) -> DataFrame:
     return quality.validate_payments(batch, t.player_idents, t.players)
 
 
+def _user_state(t: Tables) -> DataFrame:
+    """(key, state) of every user: company, its apps and whether the user is valid."""
+    apps = t.tenant_apps.groupBy("company_id").agg(F.array_sort(F.collect_set("app_id")).alias("apps"))
+    users = quality.user_status(t.players).join(apps, "company_id", "left")
+    return users.select(F.col("user_id").alias("key"), F.xxhash64("company_id", "_valid", "apps").alias("state"))
+
+
+def _company_state(t: Tables) -> DataFrame:
+    return t.tenant_apps.groupBy(F.col("company_id").alias("key")).agg(
+        F.xxhash64(F.array_sort(F.collect_set("app_id"))).alias("state"))
+
+
+def _room_state(t: Tables) -> DataFrame:
+    return t.game_rooms.select(F.col("room_id").alias("key"), F.xxhash64("prize_pool", "entry_fee").alias("state"))
+
+
+def _wallet_state(t: Tables) -> DataFrame:
+    return quality.known_wallets(t.player_idents, t.players).select(
+        F.col("ident_value").alias("key"), F.lit(1).cast("long").alias("state"))
+
+
 ENTITIES = {
-    "game_plays": EntitySpec("game_plays", ("id",), "updated_at", tuple(quality.PLAY_COLUMNS), _plays),
+    "game_plays": EntitySpec("game_plays", ("id",), "updated_at", tuple(quality.PLAY_COLUMNS), _plays,
+                             lookups=("players", "tenant_apps", "game_rooms"),
+                             parents=(("user_id", _user_state), ("room_id", _room_state))),
     "players": EntitySpec("players", ("user_id",), "updated_at", tuple(quality.USER_COLUMNS), _users,
-                          _expand_users),
+                          _expand_users, lookups=("tenant_apps",), parents=(("company_id", _company_state),)),
     "player_idents": EntitySpec("player_idents", ("user_id", "ident_value"), "updated_at",
-                                tuple(quality.IDENT_COLUMNS), _idents, siblings=("user_id",)),
+                                tuple(quality.IDENT_COLUMNS), _idents, siblings=("user_id",),
+                                lookups=("players", "tenant_apps"), parents=(("user_id", _user_state),)),
     "money_ledger": EntitySpec("money_ledger", ("id",), "created_at", tuple(quality.LEDGER_COLUMNS), _ledger,
-                               filled=("app_id",)),
+                               filled=("app_id",), lookups=("players", "tenant_apps"),
+                               parents=(("user_id", _user_state),)),
     "wallet_payments": EntitySpec("wallet_payments", ("id",), "updated_at", tuple(quality.PAYMENT_COLUMNS),
-                                  _payments),
+                                  _payments, lookups=("player_idents", "players"),
+                                  parents=(("ident_value", _wallet_state),)),
 }
 
 
@@ -91,59 +125,89 @@ class IncrementalLanding:
     def __init__(self, spark: SparkSession, spec: EntitySpec, state_dir: str):
         self.spark = spark
         self.spec = spec
-        self.accepted = VersionedTable(spark, f"{state_dir}/{spec.name}/accepted")
-        self.quarantine = VersionedTable(spark, f"{state_dir}/{spec.name}/quarantine")
-        self.cursor = VersionedTable(spark, f"{state_dir}/{spec.name}/cursor")
-        self.batch = VersionedTable(spark, f"{state_dir}/{spec.name}/batch")
-        self.labelled = VersionedTable(spark, f"{state_dir}/{spec.name}/labelled")
+        folder = f"{state_dir}/{spec.name}"
+        self.accepted = DayTable(spark, f"{folder}/accepted")
+        self.quarantine = DayTable(spark, f"{folder}/quarantine")
+        self.cursor = VersionedTable(spark, f"{folder}/cursor")
+        self.parents = VersionedTable(spark, f"{folder}/parents")
+        self.batch = VersionedTable(spark, f"{folder}/batch")
+        self.labelled = VersionedTable(spark, f"{folder}/labelled")
+        self.files = FileLog(spark, f"{folder}/files")
 
     def stored_cursor(self):
         c = self.cursor.read()
         return None if c is None else c.agg(F.max("cursor")).first()[0]
 
-    def run(self, source: DataFrame, tables: Tables, upto=None) -> dict:
-        """One landing cycle over `source` (optionally only rows with cursor <= `upto`, to replay history)."""
+    def _children_of_changed(self, source: DataFrame, state: DataFrame) -> list[DataFrame]:
+        """The keys of source rows whose parents differ from those of the last cycle."""
+        earlier = self.parents.read()
+        if earlier is None:
+            return []
+        changed = state.exceptAll(earlier).unionByName(earlier.exceptAll(state)).select("column", "key").distinct()
+        by = self.spec.siblings or self.spec.keys
+        return [source.join(changed.filter(F.col("column") == column).select(F.col("key").alias(column)), column, "left_semi")
+                .select(*by) for column, _ in self.spec.parents]
+
+    def run(self, source: DataFrame, tables: Tables, upto=None, arrived: DataFrame | None = None) -> dict:
+        """One landing cycle over `source` (optionally only rows with cursor <= `upto`, to replay history).
+
+        `arrived` has the new rows of `source`, where they are known.
+        """
         spec = self.spec
-        keys = list(spec.keys)
+        keys, by = list(spec.keys), list(spec.siblings or spec.keys)
         if upto is not None:
             source = source.filter(F.col(spec.cursor) <= F.lit(upto))
         cur = self.stored_cursor()
-        new_rows = source if cur is None else source.filter(F.col(spec.cursor) > F.lit(cur))
-        q_old, a_old = self.quarantine.read(), self.accepted.read()
-        batch = new_rows
-        if cur is not None:
-            compare = [c for c in source.columns if c in spec.columns and c not in spec.filled]
-            late = quality.reconcile_late_rows(source, keys, spec.cursor, cur, [a_old, q_old], compare)
-            batch = quality.assemble_retry_batch(new_rows, late, source, q_old, keys, spec.cursor,
-                                                 list(spec.siblings or keys))
+        state = self.parents_now(tables)
+        batch, first = source, not self.accepted.exists()
+        if not first:
+            q_old = self.quarantine.read()
+            late = source.limit(0)
+            if arrived is None:
+                arrived = source.filter(F.col(spec.cursor) > F.lit(cur))
+                compare = [c for c in source.columns if c in spec.columns and c not in spec.filled]
+                late = quality.reconcile_late_rows(source, keys, spec.cursor, cur, [self.accepted.read(), q_old], compare)
+            retried = reduce(DataFrame.unionByName, [q_old.select(*by), *self._children_of_changed(source, state)])
+            batch = quality.assemble_retry_batch(arrived, late, source, retried, keys, spec.cursor, by)
         # Rows are judged from a stored batch, and the judged rows, which are read several times, are stored too.
-        labelled = self.labelled.write(spec.validate(self.batch.write(batch), tables))
+        labelled = self.labelled.write(spec.validate(self.batch.write(batch) if not first else batch, tables))
         ok = quality.accepted(labelled, [c for c in labelled.columns if c != "issue_type"])
         if spec.expand is not None:
             ok = spec.expand(ok, tables)
-        ok = ok.select(*spec.columns)
-        bad = quality.quarantined(labelled)
         touched = labelled.select(*keys).distinct()
-        a_new = ok if a_old is None else a_old.join(touched, keys, "left_anti").unionByName(ok)
-        q_new = bad if q_old is None else q_old.join(touched, keys, "left_anti").unionByName(bad)
-        accepted = self.accepted.write(a_new)
-        quarantine = self.quarantine.write(q_new)
+        self.accepted.upsert(ok.select(*spec.columns), touched, keys)
+        self.quarantine.upsert(quality.quarantined(labelled), touched, keys)
+        self.parents.write(state)
         batch_max = labelled.agg(F.max(spec.cursor)).first()[0]
         new_cursor = max([c for c in (cur, batch_max) if c is not None], default=None)
         if new_cursor is not None and new_cursor != cur:
             self.cursor.write(self.spark.createDataFrame([(new_cursor,)], f"cursor {self._cursor_type(source)}"))
-        settled = q_old is not None and accepted.join(q_old.select(*keys), keys, "left_semi").isEmpty()
-        return {"accepted": accepted, "quarantine": quarantine, "cursor": new_cursor, "settled": settled}
+        return {"accepted": self.landed(), "quarantine": self.quarantine.read().drop("day"), "cursor": new_cursor}
+
+    def parents_now(self, tables: Tables) -> DataFrame:
+        """(column, key, state) of all that the rules look up for this entity."""
+        return reduce(DataFrame.unionByName, [state(tables).select(F.lit(column).alias("column"), "key", "state")
+                                              for column, state in self.spec.parents])
+
+    def landed(self) -> DataFrame:
+        return self.accepted.read().drop("day")
 
     def _cursor_type(self, source: DataFrame) -> str:
         return source.schema[self.spec.cursor].dataType.simpleString()
 
-    def run_until_stable(self, source: DataFrame, tables: Tables) -> DataFrame:
-        """Run cycles until one accepts no key that was quarantined before it."""
-        while True:
-            out = self.run(source, tables)
-            if out["settled"]:
-                return out["accepted"]
+    def land(self, root: str) -> DataFrame:
+        """Land what arrived in the table folder `root` since the last time and return the accepted table.
+
+        One cycle settles everything: it judges each row that may get another verdict by the parents as they are.
+        """
+        name = self.spec.name
+        arrivals = self.files.look({table: table_path(root, table) for table in (name, *self.spec.lookups)})
+        if arrivals:
+            tables = Tables(self.spark, root)
+            source = tables.get(name)
+            self.run(source, tables, arrived=arrivals.rows(name) if name in arrivals else source.limit(0))
+            self.files.finish(arrivals)
+        return self.landed()
 
 
 def landed(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -219,10 +283,6 @@ def hash_change_capture(spark: SparkSession, root: str) -> DataFrame:
     return quality.hash_change_capture(earlier, snapshot(spend), ["tenant", "identifier"], AS_OF)
 
 
-def ingest_fx_rates(spark: SparkSession, root: str) -> DataFrame:
-    return fx.bucket_rates(Tables(spark, root).fx_quotes)
-
-
 def _record_key(entity: str) -> F.Column:
     keys = [F.col(k).cast("string") for k in ENTITIES[entity].keys]
     return F.concat_ws("|", *keys)
@@ -255,16 +315,13 @@ def run_landing(spark: SparkSession, root: str, entity: str, state_dir: str | No
                 batches: int = 1) -> DataFrame:
     """Land an entity incrementally in `batches` cursor steps into a state folder and return the accepted table."""
     spec = ENTITIES[entity]
-    t = Tables(spark, root)
     job = IncrementalLanding(spark, spec, state_dir or new_job_folder(spark, f"landing-{entity}"))
+    if batches == 1:
+        return job.land(root)
+    t = Tables(spark, root)
     src = t.get(entity)
-    if batches > 1:
-        qs = src.agg(F.percentile_approx(F.unix_micros(F.col(spec.cursor).cast("timestamp")),
-                                         [i / batches for i in range(1, batches)])).first()[0]
-        for q in qs:
-            job.run(src, t, upto=F.timestamp_micros(F.lit(q)).cast("timestamp_ntz"))
-    return job.run_until_stable(src, t)
-
-
-def current_source(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    return current.newest_rows(Tables(spark, root).get(entity), list(ENTITIES[entity].keys))
+    qs = src.agg(F.percentile_approx(F.unix_micros(F.col(spec.cursor).cast("timestamp")),
+                                     [i / batches for i in range(1, batches)])).first()[0]
+    for q in qs:
+        job.run(src, t, upto=F.timestamp_micros(F.lit(q)).cast("timestamp_ntz"))
+    return job.run(src, t)["accepted"]

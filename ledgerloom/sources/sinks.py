@@ -135,12 +135,34 @@ class DayTable:
 
         Each partition also gets a row of its own, so that one that is left without rows is replaced, too.
         """
-        marks = partitions.select(*self.parts).distinct().withColumn("_row", F.lit(False))
+        marks = partitions.select(*self.parts)
+        if not self.exists():
+            # A table without rows can be read, too.
+            marks = marks.unionByName(self.spark.range(1).select(
+                *[F.lit("1970-01-01").cast(marks.schema[p].dataType).alias(p) for p in self.parts]))
+        marks = marks.distinct().withColumn("_row", F.lit(False))
         (rows.withColumn("_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
          .hint("rebalance", *self.parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.parts).parquet(self.location))
 
 
+    def upsert(self, rows: DataFrame, touched: DataFrame, keys: list[str], time: str = "created_at") -> None:
+        """Let `rows` stand for the touched keys; only days that lose or gain a row are written.
+
+        `rows` and `touched` must be stored elsewhere, as they are read several times.
+        """
+        day = F.coalesce(F.to_date(time), F.lit("1970-01-01").cast("date"))
+        rows = rows.withColumn("day", day)
+        days = rows.select("day")
+        if self.exists():
+            old = self.read()
+            days = VersionedTable(self.spark, f"{self.location}-days").write(
+                old.join(touched, keys, "left_semi").select("day").unionByName(days).distinct())
+            kept = old.join(days, "day", "left_semi").join(touched, keys, "left_anti")
+            rows = VersionedTable(self.spark, f"{self.location}-changes").write(kept.unionByName(rows))
+        self.replace(rows, days)
+
+
 def one_row_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the last row of each key by `order` (a total order makes the pick deterministic)."""
     w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])

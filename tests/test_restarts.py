@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import current, fx, gameplay, ledger, marts, quality
 from ledgerloom.plans.common import rate_grid
 from ledgerloom.plans.jobs import PlayMartRefresh
-from ledgerloom.plans.landing import ENTITIES, IncrementalLanding
+from ledgerloom.plans.landing import ENTITIES, IncrementalLanding, landed
 from ledgerloom.plans.market import MarketScreen, landed_prices, ranks_from
 from ledgerloom.sources.sinks import VersionedTable, new_job_folder
 from ledgerloom.sources.tables import Tables
@@ -64,7 +64,34 @@ def test_rows_behind_the_cursor_are_landed(spark, tables_small):
     late = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     job.run(payments.filter(~late), tables)
     once = IncrementalLanding(spark, ENTITIES["wallet_payments"], new_job_folder(spark, "test-landing"))
-    assert rows_of(job.run_until_stable(payments, tables)) == rows_of(once.run(payments, tables)["accepted"])
+    assert rows_of(job.run(payments, tables)["accepted"]) == rows_of(once.run(payments, tables)["accepted"])
+
+
+def test_landing_by_files_follows_changed_users(spark, tables_small, tmp_path):
+    tables = Tables(spark, tables_small)
+    feeds = ("players", "tenant_apps", "game_rooms", "player_idents", "game_plays", "wallet_payments", "money_ledger")
+    for name in feeds:
+        rows = tables.get(name)
+        later = F.pmod(F.xxhash64(*rows.columns), F.lit(9)) == 0 if name == "game_plays" else F.lit(False)
+        rows.filter(~later).coalesce(1).write.parquet(f"{tmp_path}/t/{name}.parquet")
+    jobs = [IncrementalLanding(spark, ENTITIES[name], f"{tmp_path}/state") for name in ("player_idents", "game_plays", "players")]
+    before = [job.land(f"{tmp_path}/t").count() for job in jobs]
+
+    # Late plays arrive, and a user with accepted rows turns invalid.
+    plays = tables.game_plays
+    plays.filter(F.pmod(F.xxhash64(*plays.columns), F.lit(9)) == 0).coalesce(1).write.mode("append").parquet(
+        f"{tmp_path}/t/game_plays.parquet")
+    user = jobs[0].landed().join(jobs[1].landed(), "user_id", "left_semi").agg(F.min("user_id")).first()[0]
+    newest = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    current.current_users(tables.players.filter(F.col("user_id") == user)).select(*tables.players.columns).withColumns(
+        {"flags": F.lit(0).cast("long"), "updated_at": newest}).write.mode("append").parquet(f"{tmp_path}/t/players.parquet")
+    for job, rows in zip(jobs, before):
+        found = job.land(f"{tmp_path}/t")
+        assert rows_of(found) == rows_of(landed(spark, f"{tmp_path}/t", job.spec.name)) and found.count() != rows
+        assert found.filter(F.col("user_id") == user).isEmpty()
+    version = jobs[1].labelled.current_version()
+    jobs[1].land(f"{tmp_path}/t")
+    assert jobs[1].labelled.current_version() == version
 
 
 def test_a_damaged_manifest_is_an_error(spark):
