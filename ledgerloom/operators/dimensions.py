@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions import codes
 from ledgerloom.functions.columns import JSON_OPTIONS, has_bit, parse_fee_object, parse_prize_pool
+from ledgerloom.operators.current import newest_rows
 
 
 def strip_spaces(c):
@@ -118,33 +119,36 @@ def identity_bridge_delta(bridge: DataFrame | None, all_users: DataFrame, new_us
     return fresh.distinct()
 
 
-PROFILE_WALLET = T.StructType([
-    T.StructField("address", T.StringType()), T.StructField("chain", T.StringType()),
-    T.StructField("active", T.BooleanType()), T.StructField("connected", T.StringType()),
-])
-PROFILE = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("picture", T.StringType()),
-    T.StructField("wallets", T.ArrayType(PROFILE_WALLET)),
-])
+PROFILE = T.StructType([T.StructField("n", T.StringType()), T.StructField("p", T.StringType()),
+                        T.StructField("d", T.StringType())])
+PROFILE_BOARD = T.StructType([T.StructField("board", T.StructType([
+    T.StructField("is_connected", T.BooleanType()),
+    T.StructField("wallets", T.ArrayType(T.StructType([
+        T.StructField("address", T.StringType()), T.StructField("chain", T.StringType()),
+        T.StructField("is_active", T.BooleanType()), T.StructField("time", T.StringType())]))),
+]))])
 # Connection-date forms seen in profile data: day first with slashes, dashes
 # or dots, then month first.
 PROFILE_DATE_FORMATS = ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "M/d/yyyy")
 
 
-def extract_profiles(app_data: DataFrame, date_formats: tuple[str, ...] = PROFILE_DATE_FORMATS) -> DataFrame:
-    """Name, picture and first linked wallet from per-app profile JSON encoded inside a JSON string."""
-    # Parsing "[" + data + "]" as an array of strings yields the object text both when `data` is a
-    # JSON string holding the object and when it is the object itself.
-    inner = F.get(F.from_json(F.concat(F.lit("["), F.col("data"), F.lit("]")),
-                              T.ArrayType(T.StringType()), JSON_OPTIONS), 0)
-    prof = F.from_json(inner, PROFILE, JSON_OPTIONS)
-    w = F.get(prof["wallets"], 0)
-    when = F.trim(w["connected"])
-    date = F.coalesce(*[F.try_to_date(when, f) for f in date_formats])
-    return app_data.select(
-        "user_id", "app_id", prof["name"].alias("name"), prof["picture"].alias("picture"),
-        w["address"].alias("wallet_address"), w["chain"].alias("wallet_chain"),
-        w["active"].alias("wallet_active"), date.alias("wallet_connected_on"),
+def extract_profiles(profiles: DataFrame, date_formats: tuple[str, ...] = PROFILE_DATE_FORMATS) -> DataFrame:
+    """Name, picture and first linked wallet from each user's newest profile text in each app.
+
+    The text is JSON whose member `d` holds more JSON inside a string.  A
+    missing or damaged text gives a row without values.  The wallet's date is
+    read from the text before the time of day, by the first form that fits.
+    """
+    newest = newest_rows(profiles, ["user_id", "app_id"]).drop("_conflict")
+    outer = newest.withColumn("_p", F.from_json("data", PROFILE, JSON_OPTIONS))
+    rows = outer.withColumn("_b", F.from_json("_p.d", PROFILE_BOARD, JSON_OPTIONS)["board"])
+    wallet = F.get(F.col("_b.wallets"), 0)
+    day = F.regexp_extract(wallet["time"], r"^\s*([0-9]+[/.-][0-9]+[/.-][0-9]+)", 1)
+    return rows.select(
+        "user_id", "app_id", F.trim("_p.n").alias("name"), F.col("_p.p").alias("picture"),
+        F.col("_b.is_connected").alias("connected"), wallet["address"].alias("wallet_address"),
+        wallet["chain"].alias("wallet_chain"), wallet["is_active"].alias("wallet_active"),
+        F.coalesce(*[F.try_to_date(day, f) for f in date_formats]).alias("wallet_connected_on"),
     )
 
 

@@ -20,13 +20,21 @@ from ledgerloom.operators.events import member_field
 _PACKED = T.StructType([T.StructField("Award", T.StringType())])
 
 
-def leaderboard_export(facts: DataFrame, rooms: DataFrame, flat_events: DataFrame, idents: DataFrame,
-                       since: dt.datetime) -> DataFrame:
+def score_breakdowns(flat_awards: DataFrame) -> DataFrame:
+    """(id, award_breakdown) of each play with a score award: the breakdown of its newest one."""
+    award = F.from_json("event_data", _PACKED)["Award"]
+    return (flat_awards.filter(member_field(award, "award_name") == "score")
+            .groupBy(member_field(award, "award_match_id").alias("id"))
+            .agg(F.max_by(member_field(award, "award_breakdown"), F.struct("ts", "replay_id")).alias("award_breakdown")))
+
+
+def leaderboard_export(facts: DataFrame, rooms: DataFrame, flat_events: DataFrame, flat_awards: DataFrame,
+                       idents: DataFrame, since: dt.datetime) -> DataFrame:
     """Finished plays created at or after `since` by users seen in telemetry.
 
     `facts` are settled plays (`gameplay.play_facts`).  Adds the user's
-    latest country and device (newest event), the award breakdown of the
-    user's newest Award event for that match, the chain and address of the
+    latest country and device (newest event), the breakdown of the play's
+    newest score award, the chain and address of the
     user's newest wallet identity, the reward won and the room's rake per
     player (entry fee minus the prize pool shared over the seats).
     """
@@ -35,14 +43,6 @@ def leaderboard_export(facts: DataFrame, rooms: DataFrame, flat_events: DataFram
     ev = flat_events.filter(F.col("user_id").isNotNull())
     latest = ev.groupBy("user_id").agg(
         F.max_by(F.struct("country", "device"), F.struct("ts", "replay_id")).alias("_l"))
-    award = F.from_json("event_data", _PACKED)["Award"]
-    awards = (ev.filter(F.col("name") == "Award")
-              .select("user_id", "ts", "replay_id",
-                      member_field(award, "award_match_id").alias("match_id"),
-                      member_field(award, "award_breakdown").alias("award_breakdown"))
-              .filter(F.col("match_id").isNotNull())
-              .groupBy("user_id", "match_id")
-              .agg(F.max_by("award_breakdown", F.struct("ts", "replay_id")).alias("award_breakdown")))
     wallets = (idents.filter(F.col("ident_type").startswith("web3"))
                .groupBy("user_id").agg(
                    F.max_by(F.struct("ident_type", "ident_value"), F.struct("updated_at", "ident_value"))
@@ -54,7 +54,7 @@ def leaderboard_export(facts: DataFrame, rooms: DataFrame, flat_events: DataFram
     rake = (rooms.select("room_id", (fee["amount"] - F.try_divide(total, F.col("max_players"))).alias("rake")))
     out = (plays.join(latest, "user_id", "left_semi")
            .join(latest, "user_id", "left")
-           .join(awards, ["user_id", "match_id"], "left")
+           .join(score_breakdowns(flat_awards), "id", "left")
            .join(wallets, "user_id", "left")
            .join(rake, "room_id", "left"))
     return out.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import codes
 from ledgerloom.functions.columns import slot_10m
-from ledgerloom.operators.current import current_payments, current_users, distinct_ledger
+from ledgerloom.operators.current import current_payments, current_users, distinct_ledger, newest_rows
 from ledgerloom.operators.fx import with_rate_at
 
 
@@ -100,10 +100,11 @@ def match_nearest_payment(ledger: DataFrame, idents: DataFrame, payments: DataFr
                           tolerance_seconds: int = 600) -> DataFrame:
     """Pair each deposit/withdraw ledger row with the nearest same-type payment of the user's wallets.
 
-    The band join is bucketed: payments are keyed by wallet, type and
-    `tolerance`-wide time bucket (each payment also enters its two
-    neighbouring buckets), so a busy wallet only pairs rows that are close
-    in time instead of all its rows with all its payments.
+    Ledger rows and payments of a wallet are put in one order of time, in
+    which each ledger row sees the last payment before it and the first one
+    after it.  The order is cut into `tolerance`-wide buckets that also hold
+    the payments of their neighbours, so a busy wallet is spread over many
+    tasks and no row meets more than two payments.
     """
     us = tolerance_seconds * 1_000_000
     rows = (distinct_ledger(ledger).filter(F.col("reason").isin("deposit", "withdraw"))
@@ -114,19 +115,25 @@ def match_nearest_payment(ledger: DataFrame, idents: DataFrame, payments: DataFr
         return F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / us)
 
     pays = (current_payments(payments)
-            .select(F.col("id").alias("payment_id"), "ident_value", F.col("type").alias("reason"),
-                    F.col("created_at").alias("p_at"))
-            .withColumn("_b", F.explode(F.array(bucket("p_at") - 1, bucket("p_at"), bucket("p_at") + 1))))
+            .select("ident_value", F.col("type").alias("reason"), F.col("created_at").alias("at"),
+                    F.struct(F.col("created_at").alias("p_at"), F.col("id").alias("payment_id")).alias("payment"))
+            .withColumn("_b", F.explode(F.array(bucket("at") - 1, bucket("at"), bucket("at") + 1))))
     wallets = idents.select("user_id", "ident_value").distinct()
-    probes = rows.join(wallets, "user_id").withColumn("_b", bucket("l_at"))
-    diff = F.timestamp_diff("MICROSECOND", F.col("l_at"), F.col("p_at"))
-    pairs = (probes.join(pays, ["ident_value", "reason", "_b"])
-             .withColumn("_d", diff).filter(F.abs(F.col("_d")) <= us))
-    best = pairs.groupBy("ledger_id").agg(
-        F.min(F.struct(F.abs(F.col("_d")).alias("ad"), F.col("p_at"), F.col("payment_id"), F.col("l_at")))
-        .alias("_best"))
-    out = rows.join(best, "ledger_id", "left")
-    return out.select(
+    probes = rows.join(wallets, "user_id").select(
+        "ident_value", "reason", F.col("l_at").alias("at"), bucket("l_at").alias("_b"), "ledger_id")
+    # Payments come before ledger rows of the same time, the smallest id last, as the last one seen counts.
+    order = [F.col("payment").isNull(), F.col("payment.payment_id").desc()]
+    seen = Window.partitionBy("ident_value", "reason", "_b")
+    before, after = seen.orderBy("at", *order), seen.orderBy(F.desc("at"), *order)
+    both = probes.unionByName(pays, allowMissingColumns=True).select(
+        "ledger_id", "at", F.array(*[
+            F.last("payment", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+            for w in (before, after)]).alias("near")).filter("ledger_id IS NOT NULL")
+    diff = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("payment.p_at"))
+    best = (both.select("ledger_id", "at", F.explode("near").alias("payment")).filter(F.abs(diff) <= us)
+            .groupBy("ledger_id").agg(F.min(F.struct(F.abs(diff).alias("ad"), "payment.p_at", "payment.payment_id"))
+                                      .alias("_best")))
+    return rows.join(best, "ledger_id", "left").select(
         "ledger_id", "user_id", "reason",
         F.col("_best.payment_id").alias("payment_id"),
         F.timestamp_diff("SECOND", F.col("l_at"), F.col("_best.p_at")).alias("gap_seconds"),
@@ -159,11 +166,12 @@ def recover_identities(payments: DataFrame, idents: DataFrame, ledger: DataFrame
 def wallet_audit(payments: DataFrame, idents: DataFrame, registry: DataFrame, since: dt.datetime) -> DataFrame:
     """Three wallet findings in one tagged table.
 
-    `registry` is the on-chain wallet registry (ident_value, ident_type, init).
+    `registry` is the payment service's wallet registry, in which a wallet's newest row counts.
     Findings: payment wallets without identities; web3auth identities
     created since `since` that the registry lacks; registry wallets never
     initialised (init = 0).
     """
+    registry = newest_rows(registry, ["ident_type", "ident_value"])
     missing_ident = unregistered_payment_wallets(payments, idents).select(
         "ident_value", F.lit(None).cast("string").alias("ident_type"), "finding")
     recent = (idents.filter(F.col("ident_type").startswith("web3auth") & (F.col("created_at") >= F.lit(since)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +43,10 @@ def recover_identities(spark: SparkSession, root: str) -> DataFrame:
     return payments.recover_identities(t.wallet_payments, t.player_idents, t.money_ledger)
 
 
-def wallet_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Wallet findings against the wallet registry derived from identities and processed deposits."""
-    w = Warehouse(spark, root)
-    registry = marts.wallet_registry(w.t.player_idents, w.t.wallet_payments)
-    import datetime as dt
-    return payments.wallet_audit(w.t.wallet_payments, w.t.player_idents, registry,
-                                 AS_OF - dt.timedelta(days=30))
+def wallet_audit(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Wallet findings against the payment service's registry; identities of the last `days` days are recent."""
+    t = Warehouse(spark, root).t
+    return payments.wallet_audit(t.wallet_payments, t.player_idents, t.wallet_registry, AS_OF - dt.timedelta(days=days))
 
 
 def payment_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import gameplay, leaderboard
+from ledgerloom.operators import events, gameplay, leaderboard
 from ledgerloom.plans.common import AS_OF, current_plays, rate_grid
 from ledgerloom.plans.warehouse import Warehouse
 from ledgerloom.sources.tables import Tables
@@ -62,4 +62,6 @@ def unknown_apps(spark: SparkSession, root: str) -> DataFrame:
 def leaderboard_export(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Finished plays of the last `days` days before the as-of time, for users seen in telemetry."""
     w = Warehouse(spark, root)
-    return leaderboard.leaderboard_export(w.facts, w.t.game_rooms, w.flat_events, w.t.player_idents, AS_OF - dt.timedelta(days=days))
+    awards = events.flatten_events(events.land_events(w.t.award_events, w.t.tenant_apps), ("Award",))
+    return leaderboard.leaderboard_export(w.facts, w.t.game_rooms, w.flat_events, awards, w.t.player_idents,
+                                          AS_OF - dt.timedelta(days=days))

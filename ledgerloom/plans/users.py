@@ -108,3 +108,7 @@ def channel_payback(spark: SparkSession, root: str) -> DataFrame:
     """What each channel's monthly signups cost, and what those users paid, withdrew and earned the house."""
     w = Warehouse(spark, root)
     return cohorts.channel_payback(w.users_with_cost, w.owned_streams, w.facts)
+
+
+def extract_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.extract_profiles(Warehouse(spark, root).t.app_profiles)
