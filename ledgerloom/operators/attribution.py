@@ -45,20 +45,22 @@ def load_ad_spend(sheet: DataFrame) -> DataFrame:
                     F.col("cost").cast("double").alias("cost")))
 
 
-def tenant_channels(spend: DataFrame) -> DataFrame:
-    """(tenant, identifier) of every source a tenant has used on at least one row."""
-    return spend.select("tenant", "identifier").distinct()
+def tenant_channels(sheet: DataFrame) -> DataFrame:
+    """(tenant, identifier) of every source with a value on at least one of the tenant's rows, whatever its date."""
+    cols = sheet.columns
+    long = sheet.unpivot(["tenant"], cols[cols.index("total") + 1:], "source", "cost")
+    return long.filter(F.col("cost").isNotNull()).select("tenant", F.lower("source").alias("identifier")).distinct()
 
 
-def attribute_users(accepted_users: DataFrame, spend: DataFrame) -> DataFrame:
+def attribute_users(accepted_users: DataFrame, sheet: DataFrame) -> DataFrame:
     """Channel identifier of each (user, app): the lower-case media source when the app uses it, else 'null'.
 
     `accepted_users` holds one row per (user_id, app_id) with the user's
-    current `attribution` and `created_at`; `spend` is `load_ad_spend`.
+    current `attribution` and `created_at`; `sheet` is the wide spend sheet.
     """
     u = accepted_users.select("user_id", "app_id", "created_at", *attribution_columns())
     media = F.lower(F.regexp_replace(F.col("attr_media_source"), r"^\[|\]$", ""))
-    ch = tenant_channels(spend).select(F.col("tenant").alias("app_id"), F.col("identifier").alias("_media"),
+    ch = tenant_channels(sheet).select(F.col("tenant").alias("app_id"), F.col("identifier").alias("_media"),
                                        F.lit(True).alias("_mapped"))
     j = u.withColumn("_media", media).join(ch, ["app_id", "_media"], "left")
     return j.select(

@@ -89,7 +89,7 @@ def summarize_sessions(flat: DataFrame) -> DataFrame:
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.countDistinct(F.when(F.col("name") == "Wallet_Connected", F.col("replay_id"))).alias("wallet_connections"),
         F.count_distinct(F.col("city")).alias("_n_city"),
-        F.min(F.when(F.col("city").isNotNull(), F.struct("city", "country"))).alias("_place"),
+        F.min(F.when(F.col("city").isNotNull(), F.struct("city", F.col("country").isNull(), "country"))).alias("_place"),
         F.max_by("os", F.struct("ts", "replay_id")).alias("last_os"),
     )
     many = F.col("_n_city") > 1
@@ -110,17 +110,13 @@ def device_registry(flat: DataFrame, previous: DataFrame | None = None) -> DataF
     and keep the later of both times.  NULL, empty and 'n/a' tokens are skipped.
     """
     keys = ["user_id", "device_token", "app_id"]
-    batch = (flat.filter(F.col("device_token").isNotNull() & ~F.col("device_token").isin("", "n/a"))
-             .groupBy(*keys).agg(F.max("_ts").alias("_new")))
-    if previous is None:
-        return batch.select(*keys, F.col("_new").alias("last_seen"), F.lit("NEW").alias("registry_status"))
-    prev = previous.select(*keys, F.col("last_seen").alias("_old"))
-    m = batch.join(prev, keys, "full")
-    return m.select(
-        *keys,
-        F.greatest("_new", "_old").alias("last_seen"),
-        F.when(F.col("_old").isNull(), F.lit("NEW")).otherwise(F.lit("OLD")).alias("registry_status"),
-    )
+    rows = (flat.filter(F.col("device_token").isNotNull() & ~F.col("device_token").isin("", "n/a"))
+            .select(*keys, F.col("_ts").alias("last_seen"), F.lit(False).alias("known")))
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*keys, "last_seen", F.lit(True).alias("known")))
+    # Grouping takes equal keys together even where one of them is NULL.
+    return rows.groupBy(*keys).agg(F.max("last_seen").alias("last_seen"), F.max("known").alias("known")).select(
+        *keys, "last_seen", F.when(F.col("known"), "OLD").otherwise("NEW").alias("registry_status"))
 
 
 def first_last_location(sessions: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def rolling_stats(prices: DataFrame, windows: tuple[int, ...] = ROLLING_WINDOWS,
     for n in windows:
         w = base.rowsBetween(-(n - 1), 0)
         cols += [
-            F.avg("close_price").over(w).cast("double").alias(f"_p{n}"),
+            F.avg(F.col("close_price").cast("double")).over(w).alias(f"_p{n}"),
             F.avg("volume").over(w).cast("double").alias(f"_v{n}"),
             F.percentile(F.col("volume"), F.lit(0.5)).over(w).cast("double").alias(f"_m{n}"),
             F.count("close_price").over(w).alias(f"_c{n}"),

@@ -91,7 +91,7 @@ class Warehouse:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return attribution.attribute_users(self.accepted_users, self.spend)
+        return attribution.attribute_users(self.accepted_users, self.t.ad_spend_sheet)
 
     @cached_property
     def signups(self) -> DataFrame:
