@@ -327,27 +327,44 @@ def _pairs_in_small_cells(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.n
 
 
 def _unjoined_pairs(shared: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of nodes that meet and may link, but are in different components so far."""
+    """Pairs (a, b, met, needed) of nodes that meet and may link, but are in different components so far.
+
+    `met`, summed over a pair's rows, is how often the two met at most.
+    """
     rows = shared.select("meeting", "node").join(labels, "node", "left").select(
         "meeting", "node", F.coalesce("component", "node").alias("component"))
+    # Nodes that share a passage meet at many of its shingles, most of them each time.  Meetings with the same
+    # least members by three hashes are one crowd, in which a pair is compared once.  Two nodes met there no
+    # more often than the one that was there less.
+    least = [F.min(F.xxhash64("node", F.lit(seed))) for seed in range(3)]
     mixed = (rows.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("nodes"))
-             .filter("low != high").select("meeting", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("blocks")))
+                                         F.xxhash64(*least).alias("crowd"))
+             .filter("low != high").select("meeting", "crowd"))
+    crowds = rows.join(mixed, "meeting").groupBy("crowd", "node").agg(
+        F.first("component").alias("component"), F.count("*").alias("times"))
+    blocks = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (rows.join(mixed, "meeting").withColumn("block", block)
+    # In the cell of two blocks, `side` tells them apart; in a block's own cell it is 0.
+    cells = (crowds.join(blocks, "crowd").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("meeting", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                     "node", "component").join(points.drop("fine"), "node").select("cell", "node", "component", "size", "counts"))
+             .select(F.xxhash64("crowd", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                     F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "times", "node", "component")
+             .join(points.select("node", "size", "counts"), "node")
+             .select("cell", "side", "times", "node", "component", "size", "counts"))
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        cell, node, component, size = (table[c].to_numpy() for c in ("cell", "node", "component", "size"))
+        cell, side, times, node, component, size = (
+            table[c].to_numpy() for c in ("cell", "side", "times", "node", "component", "size"))
         counts = _counts(table["counts"])
         edges = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]))
         lengths = np.diff(edges)
+
+        def unjoined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            wanted = (component[a] != component[b]) & ((side[a] == 0) | (side[a] != side[b]))
+            return a[wanted], b[wanted]
+
         small = lengths <= 2 * LEAF
-        a, b = _pairs_in_small_cells(edges[:-1][small], lengths[small])
-        apart = component[a] != component[b]
-        a, b = a[apart], b[apart]
+        a, b = unjoined(*_pairs_in_small_cells(edges[:-1][small], lengths[small]))
         near = [np.zeros(0, bool)]
         for at in range(0, len(a), 1 << 16):
             i, j = a[at: at + (1 << 16)], b[at: at + (1 << 16)]
@@ -355,12 +372,11 @@ def _unjoined_pairs(shared: DataFrame, labels: DataFrame, points: DataFrame) ->
         found = [(a[np.concatenate(near)], b[np.concatenate(near)])]
         for begin, end in zip(edges[:-1][~small], edges[1:][~small], strict=True):
             a, b = close_pairs(counts[begin:end], size[begin:end])
-            apart = component[begin + a] != component[begin + b]
-            found.append((begin + a[apart], begin + b[apart]))
-        a, b = (node[np.concatenate(column)] for column in zip(*found, strict=True))
-        needed = np.concatenate([_least_meetings(size[i], size[j]) for i, j in found])
+            found.append(unjoined(begin + a, begin + b))
+        a, b = (np.concatenate(column) for column in zip(*found, strict=True))
+        needed = _least_meetings(size[a], size[b])
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.ones(len(a), np.int64)),
+            [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(times[a], times[b])),
              pa.array(needed)], names=["a", "b", "met", "needed"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -377,8 +393,8 @@ def _unjoined_pairs(shared: DataFrame, labels: DataFrame, points: DataFrame) ->
         if held:
             yield pairs(pa.Table.from_batches(held))
 
-    return (cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        run, "a long, b long, met long, needed long"))
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(
+        run, "a long, b long, met long, needed long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
