@@ -16,8 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerloom.llm.wordcodes import PUNCTUATION, pieces, run_codes
 
@@ -91,7 +93,7 @@ def _passages(starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
 
 
 def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: float, least_words: int,
-           id_type: str) -> DataFrame:
+           id_type: T.DataType) -> DataFrame:
     # One bit for each beginning of a code passes over nearly all other words at once.
     possible = np.zeros(1 << 20, bool)
     possible[(seeds.codes >> np.uint64(44)).astype(np.int64)] = True
@@ -141,13 +143,13 @@ def _leaks(docs: DataFrame, key: str, text: str, seeds: Seeds, least_score: floa
             row, *columns = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())),
-                 pa.array(columns[0], pa.int64() if id_type == "bigint" else None),
+                 pa.array(columns[0], to_arrow_type(id_type)),
                  *[pa.array(c, t) for c, t in zip(columns[1:], (pa.float64(), pa.int64(), pa.int64()), strict=True)]],
                 names=[key, "item_id", "score", "first_word", "end_word"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
-        run, f"`{key}` {kind}, item_id {id_type}, score double, first_word long, end_word long")
+        run, f"`{key}` {kind}, item_id {id_type.simpleString()}, score double, first_word long, end_word long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -169,10 +171,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                 .select(item, item_text).collect())
         seeds = find_seeds([r[0] for r in rows], [r[1] for r in rows])
         found.append(_leaks(docs, key, text, seeds, least_score, least_words,
-                            benchmark.schema[item].dataType.simpleString()))
+                            benchmark.schema[item].dataType))
     return reduce(DataFrame.unionByName, found)
 
 
-def without_leaks(docs: DataFrame, leaks: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item.
+
+    Rows are told apart by key and text, so of the rows without a key, or with one key, only those go
+    that hold an item themselves.
+    """
+    def row(name: str) -> Column:
+        return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias(name)
+
+    leaks = find_leaks(docs.select(row("leak"), text), benchmark, "leak", text).select("leak").distinct()
+    same = docs[key].eqNullSafe(leaks["leak"]["key"]) & (F.xxhash64(docs[text]) == leaks["leak"]["text"])
+    return docs.join(leaks, same, "left_anti")

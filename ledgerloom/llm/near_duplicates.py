@@ -439,10 +439,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of each component, with all its columns.
+    """One document of each component, the one with the smallest key, with all its columns.
 
-    Rows that repeat a key stay or go together; rows without a key can't be told apart and stay.
+    Rows are told apart by key and text, so rows that share a key or have none are judged each by its
+    own text, and of rows that repeat both, one stays.  Texts without words are alike to none but their
+    repetitions.
     """
-    first = near_duplicates(docs, key, text).filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return (docs.join(first, key, "left_semi").select(*[f"`{c}`" for c in docs.columns])
-            .unionByName(docs.filter(F.col(key).isNull())))
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    found = near_duplicates(docs.select(row.alias("row"), text), "row", text)
+    first = found.filter("row = component_id").groupBy("row").agg(F.count("*").alias("rows"))
+    first = _stored(first.select("row.*", "rows"), new_job_folder(docs.sparkSession, "kept"), "first")
+
+    def those(wanted: DataFrame) -> DataFrame:
+        return docs.join(wanted, docs[key].eqNullSafe(wanted["key"]) & (F.xxhash64(docs[text]) == wanted["text"]), "left_semi")
+
+    # Repeated rows are few, so only they are dealt by their content.
+    again = those(first.filter("rows > 1"))
+    once = again.select(F.struct(*[again[c] for c in docs.columns]).alias("document"), again[key].alias("key"),
+                        F.xxhash64(again[text]).alias("text")).dropDuplicates(["key", "text"]).select("document.*")
+    return those(first.filter("rows = 1")).unionByName(once)

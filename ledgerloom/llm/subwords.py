@@ -211,8 +211,11 @@ def encoder_for(vocabulary: Vocabulary) -> Iterator[Encoder]:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace the text column by its piece ids; a missing or empty text has none.  Other columns stay."""
-    others = [c for c in docs.columns if c != text]
+    """Replace the text column by its piece ids; a missing or empty text has none.
+
+    Other columns stay, but for one that is called as the new column and gives way to it.
+    """
+    others = [c for c in docs.columns if c not in (text, ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with encoder_for(vocabulary) as encoder:
@@ -223,14 +226,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", id
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))], names=[*others, ids])
 
-    rows = docs.select(*[F.col(f"`{c}`") for c in others], text)
-    schema = rows.drop(text).withColumn(ids, F.array().cast("array<int>")).schema
+    rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(text).alias(ids))
+    schema = rows.drop(ids).withColumn(ids, F.array().cast("array<int>")).schema
     return rows.mapInArrow(run, schema)
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Replace a column of piece ids by the text they stand for; no ids give an empty text.  Other columns stay."""
-    others = [c for c in rows.columns if c != ids]
+    """Replace a column of piece ids by the text they stand for; no ids give an empty text.
+
+    Other columns stay, but for one that is called as the new column and gives way to it.
+    """
+    others = [c for c in rows.columns if c not in (ids, text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with encoder_for(vocabulary) as encoder:
@@ -238,8 +244,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
                 texts = [encoder.decode(np.array(i.as_py() or [], np.int32)) for i in batch.column(len(others))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*others, text])
 
-    rows = rows.select(*[F.col(f"`{c}`") for c in others], ids)
-    return rows.mapInArrow(run, rows.drop(ids).withColumn(text, F.lit("")).schema)
+    rows = rows.select(*[F.col(f"`{c}`") for c in others], F.col(ids).alias(text))
+    return rows.mapInArrow(run, rows.drop(text).withColumn(text, F.lit("")).schema)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:

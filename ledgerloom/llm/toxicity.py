@@ -6,7 +6,7 @@ each, so `idxiot` still resembles `idiot`.  Other characters inside a word
 (`i.d.i.o.t`) and blanks between single letters (`i d i o t`) are passed over.
 
 The kernel is evaluated against a few landmark words only (Nyström), which
-makes the machine linear.  It learns from the most frequent distinct words of
+makes the machine linear.  It learns from all distinct words of a sample of
 labelled documents: each is an example with its document's label, so words of
 clean documents hold down what toxic and clean documents have in common.
 Insults made of several harmless words are not learned.  A text is as toxic as
@@ -42,10 +42,11 @@ CODES = 1 << 20
 # A gap's cost, and the most letters from a subsequence's first to its last.
 DECAY = 0.25
 SPAN = 6
-# Bounds of the sample that the machine is fitted to: labelled documents, distinct words, landmarks.
-SAMPLE_DOCUMENTS = 20_000
-SAMPLE_WORDS = 40_000
+# The labelled documents that the machine is fitted to, at most, and its landmarks.
+SAMPLE_DOCUMENTS = 10_000
 LANDMARKS = 256
+# Words whose similarities are worked on at once.
+CHUNK = 1 << 14
 TOXIC_FROM = 0.7
 LEAST_MARGIN = -1.0
 
@@ -123,14 +124,17 @@ def kernel(words: Spelled, landmarks: Spelled) -> np.ndarray:
 def fit_machine(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float, passes: int = 40
                 ) -> tuple[np.ndarray, float]:
     """Linear machine with squared hinge loss; a row stands for `toxic` examples of one label, `clean` of the other."""
-    rows = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(features.shape[1] + 1)
     ridge = np.append(np.ones(features.shape[1]), 1e-3)
     for _ in range(passes):
-        margin = rows @ weights
-        up, down = toxic * (margin < 1), clean * (margin > -1)
-        gradient = ridge * weights + cost * (rows.T @ (up * (margin - 1) + down * (margin + 1)))
-        curvature = np.diag(ridge) + cost * (rows.T @ (rows * (up + down)[:, None]))
+        gradient, curvature = ridge * weights, np.diag(ridge)
+        for at in range(0, len(features), CHUNK):
+            part = features[at: at + CHUNK].astype(np.float32)
+            rows = np.hstack([part, np.ones((len(part), 1), np.float32)])
+            margin = rows @ weights
+            up, down = toxic[at: at + CHUNK] * (margin < 1), clean[at: at + CHUNK] * (margin > -1)
+            gradient += cost * (rows.T @ (up * (margin - 1) + down * (margin + 1)))
+            curvature += cost * (rows.T @ (rows * (up + down).astype(np.float32)[:, None]))
         step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -194,7 +198,6 @@ def _landmarks(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, count:
 def learn_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landmarks: int = LANDMARKS,
                 cost: float = 1.0) -> Model:
     """Fit the machine to distinct words, each in so many toxic and so many clean documents."""
-    spelled = spell(words)
     marks = spell([words[i] for i in _landmarks(words, toxic, clean, landmarks)])
     similar = kernel(marks, marks).astype(float)
     values, vectors = np.linalg.eigh((similar + similar.T) / 2)
@@ -202,8 +205,10 @@ def learn_words(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landma
     whiten = vectors[:, good] / np.sqrt(values[good])
     # Classes weigh alike, and words count by how often they were seen, so that rare noise has no say.
     balance = clean.sum() / max(1.0, toxic.sum())
-    weights, offset = fit_machine((kernel(spelled, marks) @ whiten).astype(np.float32), toxic * min(balance, 3.0),
-                                  clean, cost)
+    features = np.empty((len(words), whiten.shape[1]), np.float16)
+    for at in range(0, len(words), CHUNK):
+        features[at: at + CHUNK] = kernel(spell(words[at: at + CHUNK]), marks) @ whiten
+    weights, offset = fit_machine(features, toxic * min(balance, 3.0), clean, cost)
     folded = np.zeros(CODES, np.float32)
     strength = (whiten @ weights) / marks.lengths()
     for word, code, weight in marks.subsequences():
@@ -269,7 +274,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = (labels.filter(~held_out(F.col(key)) & F.col(label).isin(0, 1)).dropDuplicates([key])
               .select(key, F.col(label).cast("long").alias("toxic")).orderBy(F.xxhash64(key), key).limit(sample_documents))
     sample = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "toxic")
-    words = _word_table(sample, text).orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(SAMPLE_WORDS).toPandas()
+    words = _word_table(sample, text).toPandas().sort_values("word", ignore_index=True)
     toxic, clean = words["toxic"].to_numpy(float), words["clean"].to_numpy(float)
     if not toxic.sum() or not clean.sum():
         return None

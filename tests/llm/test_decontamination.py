@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import GAP, MATCH, MISMATCH, align, find_leaks, without_leaks
 
@@ -47,11 +48,11 @@ def leaks_and_docs(spark):
 
 
 def test_copies_are_found_and_clean_texts_left_alone(leaks_and_docs):
-    leaks, docs, _ = leaks_and_docs
+    leaks, docs, benchmark = leaks_and_docs
     found = {(r.doc_id, r.item_id): r for r in leaks.collect()}
     assert set(found) == {(1, 0), (2, 1), (3, 2), (5, 4), *((10 + i, 0) for i in range(60))}
     assert found[1, 0].score == 1 and (found[1, 0].first_word, found[1, 0].end_word) == (50, 90)
-    assert {r.doc_id for r in without_leaks(docs, leaks).collect()} == {0, 4}
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {0, 4}
 
 
 def test_edited_copies_are_found_by_common_runs_in_large_corpora(spark):
@@ -80,3 +81,8 @@ def test_odd_rows(leaks_and_docs, odd_documents, no_documents):
     assert find_leaks(odd_documents, benchmark.filter("false")).count() == 0
     itself = odd_documents.selectExpr("coalesce(doc_id, 99) AS item_id", "text")
     assert {(r.doc_id, r.item_id) for r in find_leaks(odd_documents, itself).collect()} >= {(1, 1), (None, 99), (6, 6)}
+    # Only a text of its own tells rows without a key apart.
+    twins = odd_documents.unionByName(odd_documents.filter("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = without_leaks(twins.withColumn("leak", F.lit(1)), odd_documents.filter("doc_id = 6").selectExpr("1 AS item_id", "text"))
+    assert kept.columns == ["doc_id", "text", "n_words", "leak"] and kept.count() == 7
+    assert [r.text for r in kept.filter("doc_id IS NULL").collect()] == ["no key here"]

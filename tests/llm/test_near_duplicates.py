@@ -53,11 +53,18 @@ def test_components_equal_those_of_all_pairs(spark):
     assert all(r.n_shingles == len(shingles(texts[r.doc_id])) for r in rows)
 
 
-def test_odd_rows(odd_documents, no_documents):
+def test_odd_rows(spark, odd_documents, no_documents):
     rows = near_duplicates(odd_documents).collect()
     assert len(rows) == 8 and sorted(r.doc_id for r in rows if r.component_id == 1) == [1, 1]
     assert near_duplicates(no_documents).count() == 0
-    assert keep_one_of_each(odd_documents).count() == 8
+    # One of the two equal rows stays, and so does each text that is like no other.
+    kept = keep_one_of_each(odd_documents.withColumn("row", F.lit(0)))
+    assert kept.columns == ["doc_id", "text", "n_words", "row"]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6]
+    # Copies under one key, or under none, are copies, too.
+    same = odd_documents.filter("doc_id = 5").select("text").crossJoin(spark.sql("SELECT explode(array(7L, 7L, null, 8L)) AS doc_id"))
+    assert keep_one_of_each(same).count() == 1
+    assert keep_one_of_each(no_documents).count() == 0
 
 
 def test_the_tree_finds_every_pair_that_the_bound_allows():

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.subwords import Encoder, Vocabulary, decode_ids, encode_texts, round_trip_digests
 
@@ -44,6 +45,9 @@ def test_tables(model_file, odd_documents, no_documents):
     assert encoded.columns == ["doc_id", "n_words", "ids"]
     assert {r.doc_id: r.text for r in decode_ids(encoded, vocabulary).collect()} == {k: t or "" for k, t in texts.items()}
     assert encode_texts(no_documents, vocabulary).count() == 0
+    # Columns that have the name of a result give way.
+    again = encode_texts(odd_documents.withColumn("ids", F.lit("old")), vocabulary)
+    assert again.schema == encoded.schema and decode_ids(again.withColumn("text", F.lit(1)), vocabulary).columns[-1] == "text"
 
 
 def test_a_text_may_start_with_several_spaces(model_file):
