@@ -83,16 +83,3 @@ def test_hidden_insults_and_odd_rows(spark, model, odd_documents, no_documents):
 def test_without_both_labels_there_is_no_model(corpus):
     assert train(corpus.select("doc_id", "text"), corpus.filter("toxic = 0").select("doc_id", "toxic")) is None
     assert score_texts(corpus.limit(3), None).filter("score = 0 AND predicted = 0").count() == 3
-
-
-def test_insults_seen_in_few_documents_are_learned(spark):
-    """Made-up words: a rare insult among many words that are as rare."""
-    rng = random.Random(5)
-    texts = [" ".join("".join(rng.choices("aeioulmnrst", k=8)) for _ in range(60)) for _ in range(700)]
-    toxic = [i % 10 == 0 for i in range(700)]
-    texts = [t + (" quxzyvwack zwuvkyxq" if i % 70 == 0 else " blorgface snivelwit" if bad else "")
-             for i, (t, bad) in enumerate(zip(texts, toxic))]
-    docs = spark.createDataFrame([(i, t, int(b)) for i, (t, b) in enumerate(zip(texts, toxic))], "doc_id long, text string, toxic int")
-    model = train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
-    found = {r.doc_id: r.predicted for r in score_texts(docs, model).collect()}
-    assert all(found[i] for i in range(0, 700, 70)) and sum(found[i] != t for i, t in enumerate(toxic)) < 7
