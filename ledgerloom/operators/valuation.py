@@ -12,10 +12,13 @@ SELL_FIXED, SELL_SHARE = 45.135, 0.0010372
 LONG_DAYS, LONG_TAX, EQUITY_TAX, OTHER_TAX = 366, 0.125, 0.20, 0.35
 
 
-def stored_lots(portfolios: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One row per lot with its amount and what a sale brought after charges and tax; exact repeats count once."""
-    lots = portfolios.select("portfolio_id", F.explode(F.array_distinct("lots")).alias("lot")).select(
-        "portfolio_id", "lot.*")
+def flat_lots(portfolios: DataFrame) -> DataFrame:
+    """One row per stored lot; exact repeats count once."""
+    return portfolios.select("portfolio_id", F.explode(F.array_distinct("lots")).alias("lot")).select("portfolio_id", "lot.*")
+
+
+def with_net_proceeds(lots: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add each lot's `amount` and `net_proceeds`, what its sale brought after charges and tax."""
     equity = instruments.select("ticker", ((F.col("type") == "EQUITY") | (F.col("category") == "EQUITY")).alias("equity"))
     amount, proceeds = F.col("units") * F.col("buy_price"), F.col("units") * F.col("sell_price")
     tax = (F.when(F.date_diff("sold_on", "bought_on") > LONG_DAYS, LONG_TAX)
@@ -42,7 +45,7 @@ def portfolio_history(portfolios: DataFrame, prices: DataFrame, gate: DataFrame,
 
     opened = from_day(portfolios.select("portfolio_id", "opened_on"), "opened_on").select(
         "portfolio_id", F.col("day").alias("first_day"))
-    lots = stored_lots(portfolios, instruments)
+    lots = with_net_proceeds(flat_lots(portfolios), instruments)
     bought = from_day(lots, "bought_on").select(
         "portfolio_id", "ticker", "day", F.lit(1).alias("lots"), "units", "amount",
         (-F.col("amount") - BUY_FIXED - BUY_SHARE * F.col("amount")).alias("cash"), F.lit(0.0).alias("paid_in"))

@@ -15,13 +15,18 @@ Every function evaluates all snapshots in one set-based pass.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import market, positions, valuation
+from ledgerloom.operators import market, positions, trading, valuation
 from ledgerloom.plans.market import landed_prices, ranks_from
+from ledgerloom.sources.sinks import DayTable, job_folder
 from ledgerloom.sources.tables import Tables
 
+TRADES = "portfolio_id long, side string, ticker string, lot_id long, trade_date date, units long, price double"
+
 
 class PositionBook:
     """The screen of one table folder plus the supplied portfolio tables."""
@@ -69,3 +74,73 @@ def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     prices = landed_prices(t)
     return valuation.portfolio_history(t.portfolios, prices, market.coverage_gate(prices), t.instruments)
+
+
+class TradingBook:
+    """The lots that trading days bought and sold, stored by day beside the portfolios that they started from.
+
+    A day's trades follow from the stored portfolios and the trades of earlier days only, and replace the
+    day's partition, so running a day twice changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.bought = DayTable(spark, f"{state_dir}/bought")
+        self.sold = DayTable(spark, f"{state_dir}/sold")
+        self.postings = DayTable(spark, f"{state_dir}/postings")
+
+    def lots(self, portfolios: DataFrame, before: dt.date | None = None) -> DataFrame:
+        """All lots as they stood before a day, or stand now."""
+        lots = valuation.flat_lots(portfolios)
+        if not self.bought.exists() or not self.sold.exists():
+            return lots
+        earlier = F.lit(True) if before is None else F.col("day") < F.lit(before)
+        lots = lots.unionByName(self.bought.read().filter(earlier).drop("day").select(*lots.columns))
+        return self._closed(lots, self.sold.read().filter(earlier))
+
+    @staticmethod
+    def _closed(lots: DataFrame, sold: DataFrame) -> DataFrame:
+        sales = sold.select("portfolio_id", "lot_id", F.col("sell_price").alias("_price"), F.col("sold_on").alias("_on"))
+        return lots.join(sales, ["portfolio_id", "lot_id"], "left").select(
+            *[c for c in lots.columns if c not in ("sell_price", "sold_on")],
+            F.coalesce("sell_price", "_price").alias("sell_price"), F.coalesce("sold_on", "_on").alias("sold_on"))
+
+    def run(self, t: Tables) -> DataFrame:
+        """Trade on the newest passing date and return the day's trades: sales first, at the close before it."""
+        prices = landed_prices(t)
+        days = [r.trade_date for r in market.coverage_gate(prices).filter("passes").orderBy(F.desc("trade_date")).limit(2).collect()]
+        if len(days) < 2:
+            return t.portfolios.sparkSession.createDataFrame([], TRADES)
+        day, earlier = days
+
+        def closes(date: dt.date) -> DataFrame:
+            return prices.filter((F.col("trade_date") == F.lit(date)) & F.col("close_price").isNotNull()).select(
+                "ticker", F.col("close_price").cast("double").alias("close"))
+
+        lots = self.lots(t.portfolios, day).filter(F.col("bought_on") < F.lit(day))
+        today = t.portfolios.sparkSession.range(1).select(F.lit(day).alias("day"))
+        self.sold.replace(trading.lots_to_sell(lots, t.instruments, closes(earlier), earlier).withColumn("day", F.lit(day)), today)
+        sold = self.sold.read().filter(F.col("day") == F.lit(day)).drop("day")
+
+        proceeds = valuation.with_net_proceeds(sold, t.instruments).select("portfolio_id", F.col("net_proceeds").alias("cash"))
+        cash = (trading.cash_at(t.portfolios, lots, t.instruments, earlier).unionByName(proceeds)
+                .groupBy("portfolio_id").agg(F.sum("cash").alias("cash")))
+        ranks = ranks_from(prices, t.instruments).filter(F.col("trade_date") == F.lit(day))
+        new = trading.lots_to_buy(t.portfolios, self._closed(lots, sold), ranks, closes(day), cash, day)
+        self.bought.replace(new.withColumn("day", F.lit(day)), today)
+        bought = self.bought.read().filter(F.col("day") == F.lit(day)).drop("day")
+
+        amount = F.col("units") * F.col("buy_price")
+        spent = bought.select("portfolio_id", "lot_id", F.lit("buy").alias("side"),
+                              (-amount - valuation.BUY_FIXED - valuation.BUY_SHARE * amount).alias("cash"))
+        earned = valuation.with_net_proceeds(sold, t.instruments).select(
+            "portfolio_id", "lot_id", F.lit("sell").alias("side"), F.col("net_proceeds").alias("cash"))
+        self.postings.replace(spent.unionByName(earned).withColumn("day", F.lit(day)), today)
+        return sold.select("portfolio_id", F.lit("sell").alias("side"), "ticker", "lot_id", F.col("sold_on").alias("trade_date"),
+                           "units", F.col("sell_price").alias("price")).unionByName(
+            bought.select("portfolio_id", F.lit("buy").alias("side"), "ticker", F.lit(None).cast("long").alias("lot_id"),
+                          F.col("bought_on").alias("trade_date"), "units", F.col("buy_price").alias("price")))
+
+
+def trade_day(spark: SparkSession, root: str) -> DataFrame:
+    """Trade for all stored portfolios on the newest day: sales at the close before it, then purchases."""
+    return TradingBook(spark, job_folder(spark, "trading", root)).run(Tables(spark, root))
