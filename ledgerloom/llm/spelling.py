@@ -25,7 +25,7 @@ LEAST_LETTERS = 6
 LEAST_COUNT = 5
 # A word's usual form is at least so many times as frequent.
 MORE_FREQUENT = 5
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 
 
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
