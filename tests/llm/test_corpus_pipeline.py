@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,3 +35,18 @@ def test_stages_take_effect(spark, tokenizers, tmp_path):
     kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in kept} == {i for i in range(200) if i % 5 not in (1, 2)} | {203}
     assert all(len(r.ids) > 90 for r in kept)
+
+
+def test_odd_and_empty_tables(spark, odd_documents, no_documents, tokenizers, tmp_path):
+    """Missing keys and texts, repeated rows, no labels, an empty benchmark text, and names that stages use."""
+    good, other = (" ".join(f"{name}{i}" for i in range(90)) for name in ("good", "other"))
+    more = spark.createDataFrame([(8, good, 1), (8, good, 1), (None, other, 2)], odd_documents.schema)
+    clashing = {name: F.lit(name) for name in ("ids", "document", "component_id", "leak", "key", "row")}
+    for folder, docs in (("odd", odd_documents.unionByName(more)), ("empty", no_documents)):
+        docs.withColumns(clashing).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+        spark.createDataFrame([(1, None), (2, "")], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, f"{tmp_path}/odd")
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 8]
+    assert set(kept.columns) == {"doc_id", "n_words", *clashing}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
