@@ -83,10 +83,12 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("#"), copy,
                  F.lit(">")).alias("record"),
         http.cast("binary").alias("block"))
-    total = F.octet_length("block")
-    rows = rows.withColumn("total", total).withColumn(
-        "segment", F.explode(F.sequence(F.lit(1), F.floor((F.col("total") - 1) / segment_bytes).cast("int") + 1)))
-    part = F.substring(F.col("block"), (F.col("segment") - 1) * segment_bytes + 1, F.lit(segment_bytes))
+    # Only its own part of the block goes along with each segment.
+    rows = rows.withColumn("total", F.octet_length("block"))
+    segments = F.sequence(F.lit(0), F.floor((F.col("total") - 1) / segment_bytes).cast("int"))
+    parts = F.transform(segments, lambda i: F.substring(F.col("block"), i * segment_bytes + 1, F.lit(segment_bytes)))
+    rows = rows.select("url", "digest", "refers_to", "record", "total", F.posexplode(parts).alias("before", "part"))
+    rows, part = rows.withColumn("segment", F.col("before") + 1), F.col("part")
     last = F.col("segment") * segment_bytes >= F.col("total")
     more = F.col("total") > segment_bytes
 

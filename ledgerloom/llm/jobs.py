@@ -18,6 +18,9 @@ SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50256
+# Most pages are longer than this, so their records are cut into segments and their bodies into chunks.
+SEGMENT_BYTES = 2048
+CHUNK_BYTES = 1024
 
 
 def piece_vocabulary() -> subwords.Vocabulary:
@@ -47,7 +50,8 @@ def rate_quality(spark: SparkSession, root: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to WARC archives, read them back and describe each record."""
     folder = new_job_folder(spark, "archives")
-    archives.write_archives(read_table(spark, root, "pages"), folder)
+    archives.write_archives(read_table(spark, root, "pages"), folder, segment_bytes=SEGMENT_BYTES,
+                            chunk_bytes=CHUNK_BYTES)
     digest = F.coalesce(archives.base32_sha1(F.col("payload")), F.col("payload_digest"))
     return archives.read_archives(spark, folder).select(
         "page_id", F.col("payload_length").alias("payload_bytes"), digest.alias("payload_digest"),

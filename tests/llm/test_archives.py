@@ -8,6 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import jobs
 from ledgerloom.llm.archives import base32_sha1, decode_chunked, read_archives, write_archives
 from ledgerloom.sources.sinks import new_job_folder
 
@@ -32,6 +33,18 @@ def test_round_trip(spark):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
 
 
+def test_pages_of_usual_length_are_segmented(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "new_job_folder", lambda *_: f"{tmp_path}/archives")
+    pages = [(i, "http://a", f"{i}" * 3000) for i in range(1, 5)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = {r.page_id: r for r in jobs.archive_pages(spark, str(tmp_path)).collect()}
+    written = spark.read.text(f"{tmp_path}/archives")
+    assert written.filter(F.col("value").startswith("WARC-Type: continuation")).count() >= len(pages)
+    for page_id, _, page in pages:
+        digest = base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
+        assert (rows[page_id].payload_bytes, rows[page_id].payload_digest) == (3000, digest)
+
+
 def test_small_payloads_may_stay_responses(spark):
     folder = new_job_folder(spark, "test-archives")
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")],
