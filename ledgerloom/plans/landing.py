@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,7 +145,9 @@ class IncrementalLanding:
         earlier = self.parents.read()
         if earlier is None:
             return []
-        changed = state.exceptAll(earlier).unionByName(earlier.exceptAll(state)).select("column", "key").distinct()
+        # One grouping finds what only one side has.
+        both = state.withColumn("n", F.lit(1)).unionByName(earlier.withColumn("n", F.lit(-1)))
+        changed = both.groupBy("column", "key", "state").agg(F.sum("n").alias("n")).filter("n != 0").select("column", "key").distinct()
         by = self.spec.siblings or self.spec.keys
         return [source.join(changed.filter(F.col("column") == column).select(F.col("key").alias(column)), column, "left_semi")
                 .select(*by) for column, _ in self.spec.parents]
@@ -294,21 +298,23 @@ def land_feeds(spark: SparkSession, root: str, batches: int = 2) -> DataFrame:
     One row per feed and record: `accepted`, or `quarantined` with the number
     of the first rule that its current row fails.
     """
-    t = Tables(spark, root)
     folder = new_job_folder(spark, "landing")
     number = F.create_map(*[F.lit(v) for pair in codes.ISSUE_NUMBERS.items() for v in pair])
-    routes = []
-    for entity in ENTITIES:
+
+    def routes(entity: str) -> DataFrame:
         accepted = run_landing(spark, root, entity, folder, batches)
         quarantine = IncrementalLanding(spark, ENTITIES[entity], folder).quarantine.read()
         failed = (quarantine.groupBy(_record_key(entity).alias("record_key"))
                   .agg(F.min(number[F.col("issue_type")]).cast("int").alias("issue")))
         passed = (accepted.select(_record_key(entity).alias("record_key")).distinct()
                   .join(failed, "record_key", "left_anti").withColumn("issue", F.lit(None).cast("int")))
-        routes.append(passed.unionByName(failed).select(
+        return passed.unionByName(failed).select(
             F.lit(entity).alias("feed"), "record_key",
-            F.when(F.col("issue").isNull(), "accepted").otherwise("quarantined").alias("route"), "issue"))
-    return reduce(DataFrame.unionByName, routes)
+            F.when(F.col("issue").isNull(), "accepted").otherwise("quarantined").alias("route"), "issue")
+
+    # Each feed is judged by the source tables alone, so all land at once and fill each other's gaps.
+    with ThreadPoolExecutor(len(ENTITIES)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(routes), ENTITIES))
 
 
 def run_landing(spark: SparkSession, root: str, entity: str, state_dir: str | None = None,

@@ -57,6 +57,16 @@ def test_only_current_rows_are_late(spark):
     assert sorted(r.id for r in late.collect()) == [2, 3]
 
 
+def test_late_rows_are_told_by_hashes_that_see_moved_nulls(spark):
+    schema = "id long, a string, b string, updated_at timestamp_ntz"
+    source = spark.createDataFrame([(1, None, "x", T0), (2, "x", None, T0), (3, None, None, T0)], schema)
+    landed = spark.createDataFrame([(1, "x", None, T0), (2, "x", None, T0), (3, None, None, T0)], schema)
+    late = quality.reconcile_late_rows(source, ["id"], "updated_at", T0, [landed])
+    assert [tuple(r) for r in late.collect()] == [(1, None, "x", T0)]
+    # No row is turned into text, which would be shuffled along with every landed row.
+    assert "json" not in late._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_rows_behind_the_cursor_are_landed(spark, tables_small):
     tables = Tables(spark, tables_small)
     payments = tables.wallet_payments.cache()
