@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import marts
+from ledgerloom.operators import gameplay, marts
 from ledgerloom.plans import jobs, money, payments, plays
 from ledgerloom.plans.warehouse import Warehouse
 
@@ -74,3 +74,10 @@ def test_withdrawal_job_rerun_archives_nothing_new(spark, tables_small):
     second = job.run(tables_small)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert job.action_history.read().count() == n_hist
+
+
+def test_play_texts_are_parsed_once(spark, tables_small):
+    settled = gameplay.settle_plays(Warehouse(spark, tables_small).plays)
+    plan = settled.select("soft_fee", "bonus_fee", "hard_fee", "hard_currency", "game_type", "prize", "prize_currency")
+    plan = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"(mode,PERMISSIVE), {text}#") for text in ("entry_fee", "prize_pool")] == [1, 1]
