stream_account_balances: shuffle ledger rows once for each running sum

Symptom: stream_account_balances shuffled about 30 times the size of the ledger that it read.
Evidence: Over 707,000 ledger rows (32 MB) on 3 executors of 2 cores it wrote 971 MB of shuffle data and read 1,355 MB. Each running sum joined its rows with their bucket's offset on NULL-safe keys, whose partitioning the following window could not use, and all rows were then joined by id once more to pick one per account.
Fix: The offset now goes into the window as the first row of its bucket, so no join is needed. Only each account's newest row is joined, rows stored once per id are not made distinct again, and a first batch is not matched with its own accounts.
Effect: at 1 GB of input CPU 3139 -> 964 s, shuffle 10.19 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.20 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 10420 -> 4076 s, shuffle 62.22 -> 13.76 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 7.32 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 679 -> 470 MB; with hot keys, at 1 GB of input CPU 2524 -> 946 s, shuffle 9.59 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 206 MB.

@@ -65,18 +65,18 @@ def non_payment_ledger(valued: DataFrame) -> DataFrame:
     )
 
 
-def signed_rows(ledger: DataFrame) -> DataFrame:
-    """Distinct ledger rows with their account and signed change."""
-    return distinct_ledger(ledger).select(
+def signed_rows(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+    """Distinct ledger rows with their account and signed change; `distinct` tells that each id comes once already."""
+    return (ledger if distinct else distinct_ledger(ledger)).select(
         "id", "user_id", "app_id", currency_match("currency").alias("currency_match"),
         "created_at", "reason",
         signed_change("reason", "change").alias("signed_change"),
     )
 
 
-def running_balance(ledger: DataFrame) -> DataFrame:
-    """Balance per account after each row, in (created_at, id) order."""
-    rows = signed_rows(ledger)
+def running_balance(ledger: DataFrame, distinct: bool = False) -> DataFrame:
+    """Balance per account after each row, in (created_at, id) order; `distinct` as in `signed_rows`."""
+    rows = signed_rows(ledger, distinct)
     out = running_sum(rows, ACCOUNT, ["created_at", "id"], "signed_change", "balance", _day_bucket())
     return out.select("id", "user_id", "app_id", "currency_match", "created_at", "reason",
                       "signed_change", "balance")
@@ -101,18 +101,15 @@ def impute_overdrafts(balances: DataFrame) -> DataFrame:
 
 def latest_account_balances(balances: DataFrame, repaired: DataFrame) -> DataFrame:
     """Per account, the newest real row by (created_at, id) with its raw and repaired balance."""
-    real = repaired.filter(F.col("is_real") == 1).select("id", "repaired_balance")
-    joined = balances.join(real, "id")
-    return joined.groupBy(*ACCOUNT).agg(
-        F.max_by(F.struct("id", "created_at", "balance", "repaired_balance"),
-                 F.struct("created_at", "id")).alias("_last"),
-    ).select(
-        *ACCOUNT,
-        F.col("_last.id").alias("last_id"),
-        F.col("_last.created_at").alias("last_created_at"),
-        F.col("_last.balance").alias("balance"),
-        F.col("_last.repaired_balance").alias("repaired_balance"),
-    )
+    def newest(rows: DataFrame, value: str) -> DataFrame:
+        last = F.max(F.struct("created_at", "id", value)).alias("_last")
+        return rows.filter("id IS NOT NULL").groupBy(*ACCOUNT).agg(last).select(*ACCOUNT, "_last.*")
+
+    # Both sides hold the same rows, so their newest ones are the same, and only these are joined.
+    real = newest(repaired.filter(F.col("is_real") == 1), "repaired_balance").select("id", "repaired_balance")
+    return newest(balances, "balance").join(real, "id").select(
+        *ACCOUNT, F.col("id").alias("last_id"), F.col("created_at").alias("last_created_at"),
+        "balance", "repaired_balance")
 
 
 def carry_forward_balances(previous: DataFrame | None, batch_balances: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ into coarse buckets that are monotone in it (a day, an id range):
 
 1. bucket totals per (account, bucket) - a partially aggregated group-by;
 2. a running sum over the small bucket table gives each bucket's offset;
-3. rows join their offset on (account, bucket) and finish with a running
-   sum inside the bucket, partitioned by (account, bucket).
+3. each offset goes ahead of its bucket's rows as a row of its own, and a
+   running sum inside the bucket, partitioned by (account, bucket), starts
+   from it.
 
-Step 3 spreads a hot account over as many tasks as it has buckets.  Account
-keys may hold NULLs (a NULL app id is its own account), so joins are
-NULL-safe.
+Step 3 spreads a hot account over as many tasks as it has buckets, and
+shuffles the rows once: a join would shuffle them another time, as its
+NULL-safe keys (a NULL app id is its own account) are not the window's.
 """
 
 from __future__ import annotations
@@ -34,17 +35,18 @@ def running_sum(df: DataFrame, partition: list[str], order: list[str], value: Co
                 out: str, bucket: Column) -> DataFrame:
     """Add `out` = running sum of `value` per `partition` in `order`, current row included.
 
-    `bucket` must be non-decreasing along `order` within a partition.
+    `bucket` must be non-decreasing along `order` within a partition, and
+    `value` must be NULL where its columns are.
     """
     v = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn("_rs_v", v).withColumn("_rs_b", bucket)
-    totals = base.groupBy(*partition, "_rs_b").agg(F.sum("_rs_v").alias("_rs_t"))
+    base = df.withColumn("_rs_b", bucket)
+    totals = base.groupBy(*partition, "_rs_b").agg(F.sum(v).alias("_rs_t"))
     before = (Window.partitionBy(*partition).orderBy("_rs_b")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*partition, "_rs_b",
                             F.coalesce(F.sum("_rs_t").over(before), F.lit(0.0)).alias("_rs_off"))
-    joined = null_safe_join(base, offsets, [*partition, "_rs_b"])
-    within = (Window.partitionBy(*partition, "_rs_b").orderBy(*order)
+    within = (Window.partitionBy(*partition, "_rs_b").orderBy(F.col("_rs_off").isNull(), *order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (joined.withColumn(out, F.col("_rs_off") + F.sum("_rs_v").over(within))
-            .drop("_rs_v", "_rs_b", "_rs_off"))
+    return (base.unionByName(offsets, allowMissingColumns=True)
+            .withColumn(out, F.first("_rs_off").over(within) + F.sum(v).over(within))
+            .filter(F.col("_rs_off").isNull()).drop("_rs_b", "_rs_off"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import currency_match
 from ledgerloom.operators import ledger
+from ledgerloom.operators.current import distinct_ledger
 from ledgerloom.operators.windows import null_safe_join
 from ledgerloom.sources.sinks import VersionedTable
 from ledgerloom.sources.tables import stream_table
@@ -53,15 +54,17 @@ class BalanceStream:
         # from the job's own session: the micro-batch session runs without adaptive execution.
         staged = f"{self.state_dir}/incoming/batch-{batch_id if batch_id is not None else 'manual'}"
         batch.select(*ROW_COLUMNS).write.mode("overwrite").parquet(staged)
-        fresh = self.spark.read.parquet(staged).dropDuplicates(["id"])
+        incoming = self.spark.read.parquet(staged)
+        fresh = distinct_ledger(incoming)
         stored = self.rows.read()
         rows = fresh if stored is None else stored.unionByName(fresh.join(stored.select("id"), "id", "left_anti"))
-        rows = self.rows.write(rows)
-        touched = fresh.select("user_id", "app_id", currency_match("currency").alias("currency_match")).distinct()
-        account_rows = null_safe_join(
-            rows.withColumn("currency_match", currency_match("currency")), touched, ledger.ACCOUNT, "left_semi"
-        ).drop("currency_match")
-        rb = ledger.running_balance(account_rows)
+        account_rows = rows = self.rows.write(rows)
+        touched = incoming.select("user_id", "app_id", currency_match("currency").alias("currency_match")).distinct()
+        if stored is not None:  # else every stored row is of a touched account
+            account_rows = null_safe_join(
+                rows.withColumn("currency_match", currency_match("currency")), touched, ledger.ACCOUNT, "left_semi"
+            ).drop("currency_match")
+        rb = ledger.running_balance(account_rows, distinct=True)
         latest = ledger.latest_account_balances(rb, ledger.impute_overdrafts(rb))
         old = self.balances.read()
         if old is None:

@@ -54,3 +54,26 @@ def test_stream_restart_with_late_row_equals_batch(spark):
 
     again = BalanceStream(spark, os.path.join(work, "state")).run(os.path.join(src, "*"), checkpoint)
     assert _as_set(again) == _as_set(out2)
+
+
+def test_balances_are_worked_out_with_one_shuffle_of_the_rows_for_each_running_sum(spark):
+    entries = _ledger(spark, [
+        (1, "u1", None, "soft", 10.0, "deposit", 0),
+        (1, "u1", None, "soft", 10.0, "deposit", 0),
+        (2, "u1", None, "soft", 25.0, "game_entry", 1),
+        (3, "u1", None, "soft", 5.0, "deposit", 24 * 60),
+        (4, "u1", "a", "soft", 7.0, "deposit", 3),
+    ])
+    balances = ledger.running_balance(entries)
+    repaired = ledger.impute_overdrafts(balances)
+    assert sorted((r.id, r.balance) for r in balances.collect()) == [(1, 10.0), (2, -15.0), (3, -10.0), (4, 7.0)]
+    # An overdrawn row comes after minus the greater of its balance and its change: 15 for row 2, -5 for row 3.
+    assert sorted((r.id, r.is_real, r.reason, r.repaired_balance) for r in repaired.collect()) == [
+        (1, 1, "deposit", 10.0), (2, 0, "imputed", 25.0), (2, 1, "game_entry", 0.0),
+        (3, 0, "imputed", -5.0), (3, 1, "deposit", 0.0), (4, 1, "deposit", 7.0)]
+    latest = ledger.latest_account_balances(balances, repaired)
+    assert _as_set(latest) == {("u1", None, "soft", 3, -10.0, 0.0), ("u1", "a", "soft", 4, 7.0, 7.0)}
+    assert ledger.running_balance(entries.limit(0)).isEmpty()
+    # Only the newest row of each account is joined; a join below that would shuffle every row again.
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
