@@ -183,3 +183,25 @@ def test_a_small_batch_leaves_other_days_as_they_were(spark, tables_small, tmp_p
     whole = marts.play_rollup(gameplay.play_facts(current.current_plays(tables.game_plays), grid))
     key = ["grain", "bucket", "user_id", "room_id", "payout_status", "usergames_played"]
     assert rows_of(mart.select(*key)) == rows_of(whole.select(*key))
+
+
+def test_a_refresh_finds_its_touched_matches_once(spark, tables_small, tmp_path):
+    tables = Tables(spark, tables_small)
+    grid = rate_grid(tables).cache()
+    job = PlayMartRefresh(spark, str(tmp_path / "state"))
+    job.run(tables.game_plays, grid, loaded_at=T0)
+
+    # Made-up later rows: a play that lost its match, and others that are sent twice without a change.
+    later = tables.game_plays.filter("match_id IS NOT NULL").orderBy("id").limit(1).withColumns({
+        "match_id": F.lit(None).cast("string"), "updated_at": F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")})
+    tables.game_plays.unionByName(later).unionByName(tables.game_plays.limit(20)).write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    read = []
+    for table in (job.days, job.changed_days):
+        table.write = lambda df, write=table.write: (read.extend(df.inputFiles()), write(df))[1]
+    mart = job.run(feed, grid, loaded_at=T0)
+    # What follows from the touched matches is worked out from stored tables, not from the feed again.
+    assert read and not [file for file in read if "/feed/" in file]
+    whole = marts.play_rollup(gameplay.play_facts(current.current_plays(feed).filter("match_id IS NOT NULL"), grid))
+    key = ["grain", "bucket", "user_id", "room_id", "payout_status", "usergames_played"]
+    assert rows_of(mart.select(*key)) == rows_of(whole.select(*key))
